@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from doctally.session import stable
+
 _PID = "_range_pid"
 _LOCAL = "_local_rank"
 
@@ -83,7 +85,7 @@ def global_rank(
     ranged = keyed.repartitionByRange(n, *order).sortWithinPartitions(*order)
     ranged = ranged.withColumn(_PID, F.spark_partition_id())
     schema = T.StructType(ranged.schema.fields + [T.StructField(_LOCAL, T.LongType(), False)])
-    local = ranged.mapInArrow(_local_ranks(key_names, not ties), schema)
+    local = stable(ranged.mapInArrow(_local_ranks(key_names, not ties), schema))
     sizes = local.groupBy(_PID).agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PID, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
