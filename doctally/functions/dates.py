@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from doctally.functions.text import is_blank_text
 
-# A year of four digits, then month and day of one or two digits, slash-separated.
-_SLASH_DATE = r"\A[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}\z"
+# A year of four digits (not 0000), then month and day of one or two digits, slash-separated.
+_SLASH_DATE = r"\A(?!0000)[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}\z"
 # The same with hyphens, as report bounds are written.
-_DASH_DATE = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+_DASH_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 # Exactly three parts when split on '-'.
-_THREE_DASH_PARTS = r"\A[^-]*-[^-]*-[^-]*\z"
+_THREE_DASH_PARTS = r"\A([^-]*)-([^-]*)-([^-]*)\z"
 
 
 def normalize_date_text(c: Column) -> Column:
@@ -29,14 +29,14 @@ def normalize_date_text(c: Column) -> Column:
     rejoined with ``/``.  Everything else is returned unchanged, null included.
     """
     token = F.when(c.contains(" "), F.regexp_extract(c, r"(?U)\S+", 0)).otherwise(c)
-    return F.when(token.rlike(_THREE_DASH_PARTS), F.regexp_replace(token, "-", "/")).otherwise(token)
+    return F.regexp_replace(token, _THREE_DASH_PARTS, "$1/$2/$3")
 
 
 def _guarded_date(text: Column, shape: str, pattern: str) -> Column:
     # The shape check rejects what the lenient parser would accept (three-digit
     # months, five-digit years); year 0 does not exist in the calendar used.
-    ok = text.rlike(shape) & ~text.startswith("0000")
-    return F.when(ok, F.try_to_date(text, pattern))
+    # A text of another shape extracts as "", which parses as null.
+    return F.try_to_date(F.regexp_extract(text, shape, 0), pattern)
 
 
 def parse_slash_date(text: Column) -> Column:
@@ -57,8 +57,7 @@ def date_rule(c: Column) -> tuple[Column, Column]:
     date and keeps the normalised text as raw, so junk dates stay visible and
     still satisfy a required-field check.
     """
-    norm = normalize_date_text(c)
-    norm = F.when(norm != F.lit(""), norm)
+    norm = F.nullif(normalize_date_text(c), F.lit(""))
     parsed = parse_slash_date(norm)
     raw = F.when(parsed.isNull(), norm)
     return parsed, raw

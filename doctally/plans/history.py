@@ -20,21 +20,24 @@ from doctally.layout import MERGE_KEY, MERGED_COLUMNS
 from doctally.operators.merge import is_complete, merge_rows, tag_batch, tag_ledger
 from doctally.plans import inputs
 from doctally.operators.report import report_matrix
-from doctally.plans.requests import accepted_requests, attach_periods, daily_pairs, request_daily, request_pairs
+from doctally.plans.requests import accepted_requests, attach_periods
+from doctally.session import stable
 from doctally.sources import layout_rows
 from doctally.sources.uploads import normalize_batch_cells, upload_layout
 
 # Moment of the default past ledger (UTC).
 AS_OF_MOMENT = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
-# Survivor order of stream candidates: batch rows of the latest upload first.
-STREAM_ORDER = (
-    F.col("priority").asc(),
-    F.col("_up_at").desc_nulls_last(),
-    F.col("_up_id").desc_nulls_last(),
-    F.col("row_no").asc_nulls_first(),
-    F.col("ledger_row").asc_nulls_first(),
-)
+
+def stream_order() -> list:
+    """Survivor order of stream candidates: batch rows of the latest upload first."""
+    return [
+        F.col("priority").asc(),
+        F.col("_up_at").desc_nulls_last(),
+        F.col("_up_id").desc_nulls_last(),
+        F.col("row_no").asc_nulls_first(),
+        F.col("ledger_row").asc_nulls_first(),
+    ]
 
 
 class UploadRejected(ValueError):
@@ -78,7 +81,7 @@ def stored_complete(spark: SparkSession, base: str) -> DataFrame:
 
 def fold_state(candidates: DataFrame, groups: tuple[str, ...] = ()) -> DataFrame:
     """The folded ledger: one survivor per (groups, key) in stream survivor order."""
-    w = Window.partitionBy(*groups, *MERGE_KEY).orderBy(*STREAM_ORDER)
+    w = Window.partitionBy(*groups, *MERGE_KEY).orderBy(*stream_order())
     ranked = candidates.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
     return ranked.select(*groups, *MERGED_COLUMNS)
 
@@ -134,7 +137,7 @@ def merge_upload(spark: SparkSession, base: str, upload_id: int) -> DataFrame:
     """
     source_file = _check_upload(spark, base, upload_id)
     rows = inputs.sheet_rows(spark, base).where(F.col("source_file") == F.lit(source_file))
-    batch = normalize_batch_cells(rows.dropDuplicates(["source_file", "row_no"]))
+    batch = normalize_batch_cells(rows.distinct())
     return merge_rows(batch, inputs.stored(spark, base))
 
 
@@ -152,6 +155,13 @@ def merge_single_upload(spark: SparkSession, base: str) -> DataFrame:
     return merge_upload(spark, base, latest_upload_id(spark, base))
 
 
+def request_pairs_of(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per-request counts of ``rows``, as the workload report computes them."""
+    from doctally.plans.workload import request_pairs_of as pairs_of
+
+    return pairs_of(rows, requests)
+
+
 def report_drift(spark: SparkSession, base: str) -> DataFrame:
     """Report cells that changed between each request's moment and the latest ledger.
 
@@ -172,9 +182,9 @@ def report_drift(spark: SparkSession, base: str) -> DataFrame:
     stored = attach_periods(stored_complete(spark, base), requests.select("request_id", "filtered", "start_day", "end_day"))
     keep = ["request_id", *MERGED_COLUMNS, "priority", "_up_at", "_up_id"]
     then_state = fold_state(batch.select(keep).unionByName(stored.select(keep)), ("request_id",))
-    then_pairs = then_state.groupBy("request_id", "staff", "department").agg(F.count(F.lit(1)).alias("n"))
+    then_pairs = stable(then_state.groupBy("request_id", "staff", "department").agg(F.count(F.lit(1)).alias("n")))
     now_rows = merge_ledger_stream(spark, base).select("received_date", "staff", "department")
-    now_pairs = request_pairs(request_daily(daily_pairs(now_rows), requests))
+    now_pairs = request_pairs_of(now_rows, requests)
     rosters = requests.select("request_id", "staff_items", "dept_items")
     then_m = report_matrix(then_pairs, rosters, ["request_id"]).withColumnRenamed("doc_count", "count_then")
     now_m = report_matrix(now_pairs, rosters, ["request_id"]).select(

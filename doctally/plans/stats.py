@@ -10,6 +10,7 @@ from doctally.layout import MERGE_KEY
 from doctally.operators.ranking import global_rank, rank_by_count
 from doctally.plans import inputs
 from doctally.plans.merge import merge_ledger
+from doctally.session import stable
 
 # Patients shown by the top-patients report (ties at the boundary are all kept).
 TOP_PATIENTS = 20
@@ -45,7 +46,7 @@ def count_by_staff(spark: SparkSession, base: str) -> DataFrame:
 
 def count_by_department(spark: SparkSession, base: str) -> DataFrame:
     """Stored documents per department, ranked by count; equal counts share a rank."""
-    counts = (
+    counts = stable(
         _stored_names(spark, base).where(F.col("department").isNotNull())
         .groupBy("department").agg(F.count(F.lit(1)).alias("doc_count"))
     )
@@ -125,12 +126,15 @@ def approx_request_lag_quantiles(spark: SparkSession, base: str) -> DataFrame:
 def daily_received_counts(spark: SparkSession, base: str) -> DataFrame:
     """Zero-filled calendar of merged documents per day and department over the ledger's span."""
     m = merge_ledger(spark, base).where(F.col("received_date").isNotNull())
-    counts = m.where(F.col("department").isNotNull()).groupBy("received_date", "department").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    # One pass over the ledger, materialised: the span, the departments and the
+    # counts all derive from this small table.
+    by_day = stable(m.groupBy("received_date", "department").agg(F.count(F.lit(1)).alias("n")))
+    counts = by_day.where(F.col("department").isNotNull())
     # The span is a scalar subquery, so every department row expands into the
     # span's days on the executors without a join.
-    span = m.select(F.struct(F.min("received_date").alias("lo"), F.max("received_date").alias("hi"))).scalar()
+    span = by_day.select(
+        F.struct(F.min("received_date").alias("lo"), F.max("received_date").alias("hi"))
+    ).scalar()
     departments = counts.select("department").distinct()
     calendar = departments.select(
         F.explode(F.sequence(span.getField("lo"), span.getField("hi"))).alias("received_day"), "department"
@@ -146,7 +150,7 @@ def daily_received_counts(spark: SparkSession, base: str) -> DataFrame:
 def top_patients_by_documents(spark: SparkSession, base: str) -> DataFrame:
     """Patients with the most merged documents: rank at most 20, ties included."""
     m = merge_ledger(spark, base).where(F.col("patient_id").isNotNull())
-    counts = m.groupBy("patient_id").agg(F.count(F.lit(1)).alias("doc_count"))
+    counts = stable(m.groupBy("patient_id").agg(F.count(F.lit(1)).alias("doc_count")))
     ranked = rank_by_count(counts, "doc_count")
     return ranked.where(F.col("rank") <= TOP_PATIENTS).select("patient_id", "doc_count", "rank")
 

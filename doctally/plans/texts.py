@@ -21,6 +21,7 @@ from doctally.functions import (
 )
 from doctally.layout import STORED_TEXT_COLUMNS
 from doctally.plans import inputs
+from doctally.session import stable
 
 # Default period of the period restriction, both days inclusive.
 PERIOD_START = "2024-04-01"
@@ -90,7 +91,7 @@ def staff_name_variants(spark: SparkSession, base: str) -> DataFrame:
     stored = inputs.ledger_rows(spark, base).select(F.col("staff").alias("original"))
     values = batch.unionByName(stored).where(F.col("original").isNotNull() & (F.col("original") != F.lit("")))
     per_value = values.groupBy("original").agg(F.count(F.lit(1)).alias("n_rows"))
-    per_value = per_value.withColumn("stripped", strip_space(F.col("original")))
+    per_value = stable(per_value.withColumn("stripped", strip_space(F.col("original"))))
     shared = per_value.groupBy("stripped").agg(F.count(F.lit(1)).alias("_forms")).where(F.col("_forms") > 1)
     return per_value.join(shared, "stripped").select("stripped", "original", "n_rows")
 

@@ -11,6 +11,7 @@ from doctally.functions import strip_space, utc_day
 from doctally.layout import CELL_COLUMNS, MERGE_KEY
 from doctally.operators.cells import transform_cells
 from doctally.plans import inputs
+from doctally.session import stable
 from doctally.sources import classify_uploads as classify, layout_rows, list_layout_files
 from doctally.sources.uploads import normalize_batch_cells, upload_layout
 
@@ -49,7 +50,7 @@ def workbook_ingest(spark: SparkSession, base: str) -> DataFrame:
         "error",
     )
     usable = per_file.where(F.col("error").isNull()).select("source_file", "header")
-    rows = inputs.sheet_rows(spark, base).join(usable, "source_file").dropDuplicates(["source_file", "row_no"])
+    rows = inputs.sheet_rows(spark, base).join(usable, "source_file").distinct()
     cells = F.arrays_zip(F.col("header").alias("h"), F.array(*CELL_COLUMNS).alias("v"))
     long = rows.select("source_file", "row_no", F.posexplode(cells).alias("_p", "_c"))
     data = long.where(F.col("_c.h").isNotNull()).select(
@@ -73,7 +74,7 @@ def upload_overlap(spark: SparkSession, base: str) -> DataFrame:
     rows = _file_rows(spark, base)
     key = F.struct(*MERGE_KEY).alias("_key")
     # Work at (key, file) granularity: a key shared by many rows is one row per file here.
-    per_file_key = rows.groupBy(key, "source_file").agg(F.count(F.lit(1)).alias("_n"))
+    per_file_key = stable(rows.groupBy(key, "source_file").agg(F.count(F.lit(1)).alias("_n")))
     files_per_key = per_file_key.groupBy("_key").agg(F.count(F.lit(1)).alias("_files"))
     stored_keys = inputs.stored(spark, base).select(key).distinct().withColumn("_stored", F.lit(True))
     flagged = per_file_key.join(files_per_key, "_key").join(stored_keys, "_key", "left")
@@ -106,28 +107,31 @@ def late_entries(spark: SparkSession, base: str) -> DataFrame:
 
 
 def upload_quality_summary(spark: SparkSession, base: str) -> DataFrame:
-    """Per list-layout file, counts of the dirty values a desk should fix."""
+    """Per list-layout file, counts of the dirty values a desk should fix.
+
+    Rows are first grouped by file and all nine cells: identical rows share
+    every flag, and every copy after the first was typed twice.  The flags are
+    then computed once per group and weighted by its size, in a single pass.
+    """
     files = list_layout_files(inputs.sheet_files(spark, base))
     raw = layout_rows(inputs.sheet_rows(spark, base), files)
-    rows = normalize_batch_cells(raw)
-    flags = rows.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("staff").isNull()).alias("blank_staff"),
-        F.count_if(F.col("request_date").isNull() & F.col("request_raw").isNull()).alias("blank_request"),
-        F.count_if(F.col("received_date").isNull() & F.col("received_raw").isNotNull()).alias("bad_received"),
-        F.count_if(F.col("request_date").isNull() & F.col("request_raw").isNotNull()).alias("bad_request"),
-        F.count_if(F.col("patient_id").isNotNull() & ~F.col("patient_id").rlike(r"\A-?[0-9]+\z")).alias("text_ids"),
-        F.count_if(F.col("staff").isNotNull() & (F.col("staff") != strip_space(F.col("staff")))).alias("padded_staff"),
-    )
-    # Rows equal in all nine cells: every copy after the first was typed twice.
-    twins = raw.groupBy("source_file", *CELL_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    typed_twice = twins.groupBy("source_file").agg(F.sum(F.col("_n") - 1).alias("typed_twice"))
-    out = flags.join(typed_twice, "source_file", "left")
-    counts = ["n_rows", "blank_staff", "blank_request", "bad_received", "bad_request", "text_ids", "padded_staff"]
-    return out.select(
-        "source_file", *[F.col(c).cast("bigint") for c in counts],
-        F.coalesce(F.col("typed_twice"), F.lit(0)).cast("bigint").alias("typed_twice"),
+    groups = raw.groupBy("source_file", *CELL_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    rows = normalize_batch_cells(groups.withColumn("row_no", F.lit(0)), carry=("_n",))
+
+    def weighted(flag):
+        return F.sum(F.when(flag, F.col("_n")).otherwise(F.lit(0))).cast("bigint")
+
+    out = rows.groupBy("source_file").agg(
+        F.sum("_n").cast("bigint").alias("n_rows"),
+        weighted(F.col("staff").isNull()).alias("blank_staff"),
+        weighted(F.col("request_date").isNull() & F.col("request_raw").isNull()).alias("blank_request"),
+        weighted(F.col("received_date").isNull() & F.col("received_raw").isNotNull()).alias("bad_received"),
+        weighted(F.col("request_date").isNull() & F.col("request_raw").isNotNull()).alias("bad_request"),
+        weighted(F.col("patient_id").isNotNull() & ~F.col("patient_id").rlike(r"\A-?[0-9]+\z")).alias("text_ids"),
+        weighted(F.col("staff").isNotNull() & (F.col("staff") != strip_space(F.col("staff")))).alias("padded_staff"),
+        F.sum(F.col("_n") - 1).cast("bigint").alias("typed_twice"),
     )
+    return out
 
 
 def custom_cell_transform(

@@ -10,6 +10,7 @@ from doctally.layout import NO_DATA_RANGE, NO_DATE_LABEL, TITLE_PREFIX, TOTAL_LA
 from doctally.operators.report import REPORT_COLUMNS, report_matrix, roster_positions
 from doctally.plans import inputs
 from doctally.plans.merge import merge_ledger
+from doctally.session import stable
 from doctally.plans.requests import (
     accepted_requests,
     checked_requests,
@@ -29,11 +30,23 @@ DEFAULT_REQUEST = 101
 def report_for_rows(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """Workload matrices of the accepted requests over ``rows`` (received_date, staff, department)."""
     accepted = accepted_requests(requests)
-    pairs = request_pairs(request_daily(daily_pairs(rows), accepted))
+    pairs = request_pairs_of(rows, accepted)
     matrix = report_matrix(pairs, accepted.select("request_id", "staff_items", "dept_items"), ["request_id"])
     return matrix.select("request_id", *REPORT_COLUMNS)
 
 
+def request_pairs_of(rows: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Counts per (request, staff, department), materialised once.
+
+    The rows are reduced to daily counts in one pass and checkpointed; the
+    per-request counts derived from them are checkpointed as well, because the
+    report reads them in several branches.  Both tables are small (days,
+    staff and departments), whatever the size of the ledger.
+    """
+    daily = stable(daily_pairs(rows))
+    return stable(request_pairs(request_daily(daily, accepted)))
+
+
 def workload_report(spark: SparkSession, base: str) -> DataFrame:
     """Per accepted request: listed staff by listed department in its period, with totals."""
     rows = stored_report_rows(inputs.ledger_rows(spark, base))
@@ -56,7 +69,7 @@ def monthly_roster_report(spark: SparkSession, base: str) -> DataFrame:
     """The default request's rosters reported for every month of the span, over the merged ledger."""
     merged = merge_ledger(spark, base)
     month = F.date_format("received_date", "yyyy-MM")
-    pairs = (
+    pairs = stable(
         merged.where(F.col("received_date").isNotNull())
         .groupBy(month.alias("month"), "staff", "department")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -75,7 +88,7 @@ def monthly_roster_report(spark: SparkSession, base: str) -> DataFrame:
 def _period_stats(spark: SparkSession, base: str) -> DataFrame:
     accepted = accepted_requests(inputs.report_requests(spark, base))
     rows = stored_report_rows(inputs.ledger_rows(spark, base))
-    per_day = request_daily(daily_pairs(rows), accepted)
+    per_day = request_daily(stable(daily_pairs(rows)), accepted)
     stats = per_day.groupBy("request_id").agg(
         F.sum("n").alias("period_rows"),
         F.min("received_date").alias("first_day"),
@@ -123,7 +136,7 @@ def totals_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Per accepted request, the three ways of totalling side by side, with the period size."""
     accepted = accepted_requests(inputs.report_requests(spark, base))
     rows = stored_report_rows(inputs.ledger_rows(spark, base))
-    pairs = request_pairs(request_daily(daily_pairs(rows), accepted))
+    pairs = request_pairs_of(rows, accepted)
     staff, depts = roster_positions(accepted, ["request_id"])
     listed = depts.where(F.col("department") != F.lit(TOTAL_LABEL)).select("request_id", "department").distinct()
     listed_staff = staff.select("request_id", "staff").distinct()
@@ -147,7 +160,7 @@ def unlisted_names(spark: SparkSession, base: str) -> DataFrame:
     """Per accepted request, staff and department values in the period that the report does not show."""
     accepted = accepted_requests(inputs.report_requests(spark, base))
     rows = stored_report_rows(inputs.ledger_rows(spark, base))
-    pairs = request_pairs(request_daily(daily_pairs(rows), accepted))
+    pairs = request_pairs_of(rows, accepted)
     staff, depts = roster_positions(accepted, ["request_id"])
     listed_depts = depts.where(F.col("department") != F.lit(TOTAL_LABEL))
     by_staff = pairs.groupBy("request_id", "staff").agg(F.sum("n").alias("doc_count"))

@@ -63,11 +63,13 @@ def report_layout_files(sheet_files: DataFrame) -> DataFrame:
 def layout_rows(sheet_rows: DataFrame, files: DataFrame) -> DataFrame:
     """Distinct ``(source_file, row_no)`` rows of the given files.
 
-    Copies of a row under the same number are identical, so any copy stands for
-    the row.  The semi-join keeps only the files' rows before the shuffle.
+    Rows sharing a file and row number are identical copies (a re-sent file
+    repeats its rows), so whole-row ``distinct`` keeps each row once.  It plans
+    as a hash aggregate with a map-side partial step, which avoids sorting the
+    long remark and memo texts.  The semi-join keeps only the files' rows
+    before the shuffle.
     """
-    rows = sheet_rows.join(files, "source_file", "left_semi")
-    return rows.dropDuplicates(["source_file", "row_no"])
+    return sheet_rows.join(files, "source_file", "left_semi").distinct()
 
 
 def batch_rows(sheet_files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
@@ -95,21 +97,24 @@ def _normalized(roles: dict[str, Column], keep_text: bool) -> list[Column]:
     return out
 
 
-def normalize_cells(rows: DataFrame, roles: tuple[str, ...], keep_text: bool = False) -> DataFrame:
+def normalize_cells(
+    rows: DataFrame, roles: tuple[str, ...], keep_text: bool = False, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Typed ledger columns from raw cells, one ``select``; no row is dropped.
 
     Dates follow :func:`doctally.functions.date_rule`, patient IDs
     :func:`doctally.functions.canonical_patient_id`, and every other cell keeps
     its text except that ``""`` becomes null.  With ``keep_text`` the cells of
-    both dates are kept as typed, for audit queries.
+    both dates are kept as typed, for audit queries; ``carry`` names further
+    columns passed through unchanged.
     """
     roles_map = {role: F.col(cell) for role, cell in zip(roles, CELL_COLUMNS)}
-    return rows.select("source_file", "row_no", *_normalized(roles_map, keep_text))
+    return rows.select("source_file", "row_no", *_normalized(roles_map, keep_text), *carry)
 
 
-def normalize_batch_cells(rows: DataFrame, keep_text: bool = False) -> DataFrame:
+def normalize_batch_cells(rows: DataFrame, keep_text: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Normalise list-layout sheet rows into ledger columns."""
-    return normalize_cells(rows, LIST_ROLES, keep_text)
+    return normalize_cells(rows, LIST_ROLES, keep_text, carry)
 
 
 def normalize_report_cells(rows: DataFrame) -> DataFrame:
