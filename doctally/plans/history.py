@@ -59,7 +59,7 @@ def stream_candidates(spark: SparkSession, base: str, uploads: DataFrame) -> Dat
     may carry further grouping columns such as a request id.
     """
     rows = normalize_batch_cells(
-        layout_rows(inputs.sheet_rows(spark, base), uploads.select("source_file").distinct())
+        layout_rows(inputs.sheet_rows(spark, base), uploads.select("source_file").distinct(), distinct=False)
     ).where(is_complete())
     return tag_batch(rows.join(uploads, "source_file"))
 
@@ -137,7 +137,7 @@ def merge_upload(spark: SparkSession, base: str, upload_id: int) -> DataFrame:
     """
     source_file = _check_upload(spark, base, upload_id)
     rows = inputs.sheet_rows(spark, base).where(F.col("source_file") == F.lit(source_file))
-    batch = normalize_batch_cells(rows.distinct())
+    batch = normalize_batch_cells(rows)
     return merge_rows(batch, inputs.stored(spark, base))
 
 

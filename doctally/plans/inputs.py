@@ -23,14 +23,18 @@ def report_requests(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "report_requests")
 
 
-def raw_batch(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct raw cells of every list-layout file uploaded readable."""
-    return batch_rows(sheet_files(spark, base), sheet_rows(spark, base))
+def raw_batch(spark: SparkSession, base: str, distinct: bool = True) -> DataFrame:
+    """Raw cells of every list-layout file uploaded readable, each row once unless ``distinct`` is false."""
+    return batch_rows(sheet_files(spark, base), sheet_rows(spark, base), distinct)
 
 
-def batch(spark: SparkSession, base: str, keep_text: bool = False) -> DataFrame:
-    """Normalised batch rows: every list-layout upload, each sheet row once."""
-    return normalize_batch_cells(raw_batch(spark, base), keep_text)
+def batch(spark: SparkSession, base: str, keep_text: bool = False, distinct: bool = True) -> DataFrame:
+    """Normalised batch rows: every list-layout upload, each sheet row once unless ``distinct`` is false.
+
+    Copies of a row are identical, so plans that keep one row per document
+    key may skip the distinct step; plans that count rows may not.
+    """
+    return normalize_batch_cells(raw_batch(spark, base, distinct), keep_text)
 
 
 def stored(spark: SparkSession, base: str, keep_text: bool = False) -> DataFrame:

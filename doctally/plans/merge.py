@@ -24,7 +24,7 @@ from doctally.sources.uploads import normalize_report_cells
 
 def merge_ledger(spark: SparkSession, base: str) -> DataFrame:
     """Every list-layout upload folded into the stored ledger, one row per document."""
-    return merge_rows(inputs.batch(spark, base), inputs.stored(spark, base))
+    return merge_rows(inputs.batch(spark, base, distinct=False), inputs.stored(spark, base))
 
 
 def normalize_batch_cells(spark: SparkSession, base: str) -> DataFrame:
@@ -50,9 +50,10 @@ def dedup_report_layout_rows(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def candidates(spark: SparkSession, base: str, keep_text: bool = False) -> DataFrame:
+def candidates(spark: SparkSession, base: str, keep_text: bool = False, distinct: bool = True) -> DataFrame:
     """Normalised batch and stored rows before any filter, tagged with their origin."""
-    return merge_candidates(inputs.batch(spark, base, keep_text), inputs.stored(spark, base, keep_text))
+    batch = inputs.batch(spark, base, keep_text, distinct)
+    return merge_candidates(batch, inputs.stored(spark, base, keep_text))
 
 
 def incomplete_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -139,7 +140,7 @@ def merge_stage_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def merge_change_log(spark: SparkSession, base: str) -> DataFrame:
     """Per document key, whether the merge added, replaced, kept or purged it."""
-    c = candidates(spark, base)
+    c = candidates(spark, base, distinct=False)
     first_complete = F.min(F.when(is_complete(), F.struct(*[F.col(x) for x in SURVIVOR_ORDER])))
     per_key = c.groupBy(*MERGE_KEY).agg(
         F.count_if(F.col("origin") == F.lit("ledger")).alias("n_stored"),

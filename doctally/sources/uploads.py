@@ -60,21 +60,24 @@ def report_layout_files(sheet_files: DataFrame) -> DataFrame:
     return sheet_files.where(upload_layout() == F.lit("report")).select("source_file").distinct()
 
 
-def layout_rows(sheet_rows: DataFrame, files: DataFrame) -> DataFrame:
+def layout_rows(sheet_rows: DataFrame, files: DataFrame, distinct: bool = True) -> DataFrame:
     """Distinct ``(source_file, row_no)`` rows of the given files.
 
     Rows sharing a file and row number are identical copies (a re-sent file
     repeats its rows), so whole-row ``distinct`` keeps each row once.  It plans
     as a hash aggregate with a map-side partial step, which avoids sorting the
     long remark and memo texts.  The semi-join keeps only the files' rows
-    before the shuffle.
+    before the shuffle.  With ``distinct`` false the copies are kept, for
+    callers that collapse them anyway (a keyed deduplication ranks identical
+    copies equally), which saves a shuffle of the whole batch.
     """
-    return sheet_rows.join(files, "source_file", "left_semi").distinct()
+    rows = sheet_rows.join(files, "source_file", "left_semi")
+    return rows.distinct() if distinct else rows
 
 
-def batch_rows(sheet_files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    """Distinct sheet rows of every file uploaded readable in the list layout."""
-    return layout_rows(sheet_rows, list_layout_files(sheet_files))
+def batch_rows(sheet_files: DataFrame, sheet_rows: DataFrame, distinct: bool = True) -> DataFrame:
+    """Sheet rows of every file uploaded readable in the list layout, each once unless ``distinct`` is false."""
+    return layout_rows(sheet_rows, list_layout_files(sheet_files), distinct)
 
 
 def _normalized(roles: dict[str, Column], keep_text: bool) -> list[Column]:
