@@ -97,3 +97,37 @@ def ledger_only(ledger: DataFrame, key: Sequence[str] = MERGE_KEY) -> DataFrame:
     complete = ledger.where(is_complete())
     survivors = keep_first_per_key(complete, key, ("ledger_row",))
     return survivors.select(*LEDGER_COLUMNS, "ledger_row")
+
+
+def stage_counts(candidates: DataFrame, key: Sequence[str] = MERGE_KEY) -> DataFrame:
+    """One row: batch and stored rows, rows left after each filter and after dedup, rows saved.
+
+    One aggregation per key, then one global sum: the key groups are combined
+    map-side, so no row crosses the network more than once.
+    """
+    per_key = candidates.groupBy(*key).agg(
+        F.count_if(F.col("origin") == F.lit("batch")).alias("b"),
+        F.count_if(F.col("origin") == F.lit("ledger")).alias("s"),
+        F.count_if(has_request()).alias("r"),
+        F.count_if(has_request() & has_staff()).alias("k"),
+    )
+    totals = per_key.agg(
+        F.sum("b").alias("batch_rows"),
+        F.sum("s").alias("stored_rows"),
+        F.sum("r").alias("after_request_filter"),
+        F.sum("k").alias("after_staff_filter"),
+        F.count_if(F.col("k") > 0).alias("after_dedup"),
+    )
+
+    def z(name: str) -> Column:
+        return F.coalesce(F.col(name), F.lit(0)).cast("bigint")
+
+    return totals.select(
+        z("batch_rows").alias("batch_rows"),
+        z("stored_rows").alias("stored_rows"),
+        (z("batch_rows") + z("stored_rows")).alias("after_union"),
+        z("after_request_filter").alias("after_request_filter"),
+        z("after_staff_filter").alias("after_staff_filter"),
+        z("after_dedup").alias("after_dedup"),
+        z("after_dedup").alias("saved"),
+    )

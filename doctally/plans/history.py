@@ -129,16 +129,20 @@ def _check_upload(spark: SparkSession, base: str, upload_id: int) -> str:
     return source_file
 
 
+def upload_batch(spark: SparkSession, base: str, upload_id: int) -> DataFrame:
+    """Normalised distinct rows of one upload's file; raises :class:`UploadRejected` when it cannot be folded in."""
+    source_file = _check_upload(spark, base, upload_id)
+    rows = inputs.sheet_rows(spark, base).where(F.col("source_file") == F.lit(source_file))
+    return normalize_batch_cells(rows.distinct())
+
+
 def merge_upload(spark: SparkSession, base: str, upload_id: int) -> DataFrame:
     """The ledger after folding one upload into the stored ledger.
 
     Raises :class:`UploadRejected` for an unreadable upload, another layout or
     an upload without rows; the stored ledger is then left as it is.
     """
-    source_file = _check_upload(spark, base, upload_id)
-    rows = inputs.sheet_rows(spark, base).where(F.col("source_file") == F.lit(source_file))
-    batch = normalize_batch_cells(rows)
-    return merge_rows(batch, inputs.stored(spark, base))
+    return merge_rows(upload_batch(spark, base, upload_id), inputs.stored(spark, base))
 
 
 def latest_upload_id(spark: SparkSession, base: str) -> int:

@@ -16,6 +16,7 @@ from doctally.operators.merge import (
     ledger_only,
     merge_candidates,
     merge_rows,
+    stage_counts,
 )
 from doctally.plans import inputs
 from doctally.sources import layout_rows, report_layout_files
@@ -110,32 +111,7 @@ def duplicate_key_conflicts(spark: SparkSession, base: str) -> DataFrame:
 
 def merge_stage_counts(spark: SparkSession, base: str) -> DataFrame:
     """Rows read, kept after each filter and after dedup, and saved, for one merge run."""
-    c = candidates(spark, base)
-    per_key = c.groupBy(*MERGE_KEY).agg(
-        F.count_if(F.col("origin") == F.lit("batch")).alias("b"),
-        F.count_if(F.col("origin") == F.lit("ledger")).alias("s"),
-        F.count_if(has_request()).alias("r"),
-        F.count_if(has_request() & has_staff()).alias("k"),
-    )
-    totals = per_key.agg(
-        F.sum("b").alias("batch_rows"),
-        F.sum("s").alias("stored_rows"),
-        F.sum("r").alias("after_request_filter"),
-        F.sum("k").alias("after_staff_filter"),
-        F.count_if(F.col("k") > 0).alias("after_dedup"),
-    )
-    def z(name: str):
-        return F.coalesce(F.col(name), F.lit(0)).cast("bigint")
-
-    return totals.select(
-        z("batch_rows").alias("batch_rows"),
-        z("stored_rows").alias("stored_rows"),
-        (z("batch_rows") + z("stored_rows")).alias("after_union"),
-        z("after_request_filter").alias("after_request_filter"),
-        z("after_staff_filter").alias("after_staff_filter"),
-        z("after_dedup").alias("after_dedup"),
-        z("after_dedup").alias("saved"),
-    )
+    return stage_counts(candidates(spark, base))
 
 
 def merge_change_log(spark: SparkSession, base: str) -> DataFrame:

@@ -86,8 +86,13 @@ def monthly_roster_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _period_stats(spark: SparkSession, base: str) -> DataFrame:
-    accepted = accepted_requests(inputs.report_requests(spark, base))
     rows = stored_report_rows(inputs.ledger_rows(spark, base))
+    return period_stats_of(rows, inputs.report_requests(spark, base))
+
+
+def period_stats_of(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per accepted request: rows in its period and the first and last readable date among them."""
+    accepted = accepted_requests(requests)
     per_day = request_daily(stable(daily_pairs(rows)), accepted)
     stats = per_day.groupBy("request_id").agg(
         F.sum("n").alias("period_rows"),
