@@ -21,6 +21,16 @@ _DASH_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 _THREE_DASH_PARTS = r"\A([^-]*)-([^-]*)-([^-]*)\z"
 
 
+def first_token(c: Column) -> Column:
+    """The first white-space-separated token when the text holds an ASCII space, else the text."""
+    return F.when(c.contains(" "), F.regexp_extract(c, r"(?U)\S+", 0)).otherwise(c)
+
+
+def slash_three_parts(t: Column) -> Column:
+    """A text of exactly three ``-`` parts rejoined with ``/``; anything else unchanged."""
+    return F.when(t.contains("-"), F.regexp_replace(t, _THREE_DASH_PARTS, "$1/$2/$3")).otherwise(t)
+
+
 def normalize_date_text(c: Column) -> Column:
     """First white-space token when the text holds an ASCII space, hyphens to slashes.
 
@@ -28,15 +38,14 @@ def normalize_date_text(c: Column) -> Column:
     (``""`` when there is none).  A token of exactly three ``-`` parts is
     rejoined with ``/``.  Everything else is returned unchanged, null included.
     """
-    token = F.when(c.contains(" "), F.regexp_extract(c, r"(?U)\S+", 0)).otherwise(c)
-    return F.regexp_replace(token, _THREE_DASH_PARTS, "$1/$2/$3")
+    return F.regexp_replace(first_token(c), _THREE_DASH_PARTS, "$1/$2/$3")
 
 
 def _guarded_date(text: Column, shape: str, pattern: str) -> Column:
     # The shape check rejects what the lenient parser would accept (three-digit
     # months, five-digit years); year 0 does not exist in the calendar used.
-    # A text of another shape extracts as "", which parses as null.
-    return F.try_to_date(F.regexp_extract(text, shape, 0), pattern)
+    # Only well-shaped text reaches the parser, which is slow on failures.
+    return F.when(text.rlike(shape), F.try_to_date(text, pattern))
 
 
 def parse_slash_date(text: Column) -> Column:

@@ -25,6 +25,19 @@ def is_integer_id(c: Column) -> Column:
     return F.coalesce(_compact(c).rlike(_INTEGER_TEXT), F.lit(False))
 
 
+def compact_id(c: Column) -> Column:
+    """The ID with full-width digits folded to ASCII and all Unicode white space removed."""
+    return _compact(c)
+
+
+def canonical_from_compact(c: Column, t: Column) -> Column:
+    """Canonical ID of ``c`` given ``t = compact_id(c)``, for plans that compute ``t`` once."""
+    digits = F.regexp_replace(F.regexp_replace(t, r"[+_-]", ""), r"\A0+(?=[0-9])", "")
+    negative = t.startswith("-") & (digits != F.lit("0"))
+    number = F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), digits)
+    return F.when(c == F.lit(""), F.lit(None).cast("string")).when(t.rlike(_INTEGER_TEXT), number).otherwise(c)
+
+
 def canonical_patient_id(c: Column) -> Column:
     """Integer-like IDs as plain decimal text of any length; others unchanged; ``""`` to null.
 

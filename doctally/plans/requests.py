@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doctally.functions import blank_to_null, date_rule, parse_dash_date, roster_array
+from doctally.functions import blank_to_null, parse_dash_date, parse_slash_date, roster_array
+from doctally.functions.dates import first_token, slash_three_parts
 from doctally.layout import TOTAL_LABEL
 from doctally.plans import inputs
 
@@ -79,12 +80,13 @@ def roster_items(spark: SparkSession, base: str) -> DataFrame:
 
 def stored_report_rows(ledger_rows: DataFrame) -> DataFrame:
     """Stored rows as the report reads them: typed received date, ``""`` names as null."""
-    received, _ = date_rule(F.col("received_date"))
-    return ledger_rows.select(
-        received.alias("received_date"),
+    tokens = ledger_rows.select(
+        first_token(F.col("received_date")).alias("_rt"),
         blank_to_null(F.col("staff")).alias("staff"),
         blank_to_null(F.col("department")).alias("department"),
     )
+    texts = tokens.select(slash_three_parts(F.col("_rt")).alias("_rn"), "staff", "department")
+    return texts.select(parse_slash_date(F.col("_rn")).alias("received_date"), "staff", "department")
 
 
 def daily_pairs(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doctally.functions import blank_to_null, canonical_patient_id, date_rule
+from doctally.functions import blank_to_null, parse_slash_date
+from doctally.functions.dates import first_token, slash_three_parts
+from doctally.functions.ids import canonical_from_compact, compact_id
 from doctally.layout import CELL_COLUMNS, LIST_LAYOUT, LIST_ROLES, REPORT_LAYOUT, REPORT_ROLES
 
 
@@ -80,24 +82,47 @@ def batch_rows(sheet_files: DataFrame, sheet_rows: DataFrame, distinct: bool = T
     return layout_rows(sheet_rows, list_layout_files(sheet_files), distinct)
 
 
-def _normalized(roles: dict[str, Column], keep_text: bool) -> list[Column]:
-    received_date, received_raw = date_rule(roles["received"])
-    request_date, request_raw = date_rule(roles["request"])
-    cols = {
-        "received_date": received_date,
-        "received_raw": received_raw,
-        "patient_id": canonical_patient_id(roles["patient_id"]),
-    }
-    for role, value in roles.items():
-        if role in ("received", "request", "patient_id"):
-            continue
-        cols[role] = blank_to_null(value)
-    cols["request_date"] = request_date
-    cols["request_raw"] = request_raw
-    out = [value.alias(name) for name, value in cols.items()]
+_DATE_ROLES = ("received", "request")
+
+
+def _normalize(
+    df: DataFrame, ids: list[str], roles: dict[str, str], keep_text: bool, carry: tuple[str, ...]
+) -> DataFrame:
+    """Normalised ledger columns from ``role -> source column``, in three projections.
+
+    Each stage passes its columns through to the next, so Catalyst keeps the
+    stages apart instead of inlining an expensive expression twice: every
+    regular expression runs once per value.
+    """
+    cells = df.select(*ids, *carry, *[F.col(src).alias(f"_{role}") for role, src in roles.items()])
+    tokens = cells.select(
+        "*",
+        first_token(F.col("_received")).alias("_rt"),
+        first_token(F.col("_request")).alias("_qt"),
+        compact_id(F.col("_patient_id")).alias("_pc"),
+    )
+    texts = tokens.select(
+        "*", slash_three_parts(F.col("_rt")).alias("_rn"), slash_three_parts(F.col("_qt")).alias("_qn")
+    )
+    typed = texts.select(
+        "*",
+        parse_slash_date(F.col("_rn")).alias("received_date"),
+        parse_slash_date(F.col("_qn")).alias("request_date"),
+        canonical_from_compact(F.col("_patient_id"), F.col("_pc")).alias("patient_id"),
+    )
+    others = [r for r in roles if r not in _DATE_ROLES and r != "patient_id"]
+    out = [
+        *ids,
+        "received_date",
+        F.when(F.col("received_date").isNull() & (F.col("_rn") != F.lit("")), F.col("_rn")).alias("received_raw"),
+        "patient_id",
+        *[blank_to_null(F.col(f"_{r}")).alias(r) for r in others],
+        "request_date",
+        F.when(F.col("request_date").isNull() & (F.col("_qn") != F.lit("")), F.col("_qn")).alias("request_raw"),
+    ]
     if keep_text:
-        out += [roles["received"].alias("received_text"), roles["request"].alias("request_text")]
-    return out
+        out += [F.col("_received").alias("received_text"), F.col("_request").alias("request_text")]
+    return typed.select(*out, *carry)
 
 
 def normalize_cells(
@@ -111,8 +136,7 @@ def normalize_cells(
     both dates are kept as typed, for audit queries; ``carry`` names further
     columns passed through unchanged.
     """
-    roles_map = {role: F.col(cell) for role, cell in zip(roles, CELL_COLUMNS)}
-    return rows.select("source_file", "row_no", *_normalized(roles_map, keep_text), *carry)
+    return _normalize(rows, ["source_file", "row_no"], dict(zip(roles, CELL_COLUMNS)), keep_text, carry)
 
 
 def normalize_batch_cells(rows: DataFrame, keep_text: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -127,15 +151,15 @@ def normalize_report_cells(rows: DataFrame) -> DataFrame:
 
 def normalize_ledger_rows(ledger: DataFrame, keep_text: bool = False) -> DataFrame:
     """Normalise stored ledger rows with the same rules as sheet cells."""
-    roles_map = {
-        "received": F.col("received_date"),
-        "patient_id": F.col("patient_id"),
-        "document_name": F.col("document_name"),
-        "staff": F.col("staff"),
-        "department": F.col("department"),
-        "doctor": F.col("doctor"),
-        "remarks": F.col("remarks"),
-        "request": F.col("request_date"),
-        "memo": F.col("memo"),
+    roles = {
+        "received": "received_date",
+        "patient_id": "patient_id",
+        "document_name": "document_name",
+        "staff": "staff",
+        "department": "department",
+        "doctor": "doctor",
+        "remarks": "remarks",
+        "request": "request_date",
+        "memo": "memo",
     }
-    return ledger.select("ledger_row", *_normalized(roles_map, keep_text))
+    return _normalize(ledger, ["ledger_row"], roles, keep_text, ())
