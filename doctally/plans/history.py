@@ -169,21 +169,23 @@ def request_pairs_of(rows: DataFrame, requests: DataFrame) -> DataFrame:
 def report_drift(spark: SparkSession, base: str) -> DataFrame:
     """Report cells that changed between each request's moment and the latest ledger.
 
-    'Then' folds, per request, only the uploads before the request was saved;
-    each candidate row is attached only to the requests whose period holds its
-    date, before deduplication, because the period test depends on the key
-    alone.  'Now' is the final stream ledger.
+    'Then' folds, per request, only the uploads before the request was saved.
+    Rows are first attached to the requests whose period holds their date (an
+    equi-join on the date, as the period test depends on the key alone), and
+    only then matched with the uploads each request saw, so no row is copied
+    to a request it cannot count for.  'Now' is the final stream ledger.
     """
     requests = accepted_requests(inputs.report_requests(spark, base))
+    periods = requests.select("request_id", "filtered", "start_day", "end_day")
     uploads = usable_uploads(inputs.sheet_files(spark, base), inputs.sheet_rows(spark, base))
-    moments = requests.select("request_id", "requested_at")
     # Requests come from the settings table, one row each.
-    before = uploads.join(F.broadcast(moments), F.col("uploaded_at") < F.col("requested_at"))
-    per_request = latest_per_file(before, ("request_id",))
-    periods = requests.select("request_id", "filtered", "start_day", "end_day")
-    in_period = ~F.col("filtered") | F.col("received_date").between(F.col("start_day"), F.col("end_day"))
-    batch = stream_candidates(spark, base, per_request).join(F.broadcast(periods), "request_id").where(in_period)
-    stored = attach_periods(stored_complete(spark, base), requests.select("request_id", "filtered", "start_day", "end_day"))
+    moments = requests.select("request_id", "requested_at")
+    seen = latest_per_file(uploads.join(F.broadcast(moments), F.col("uploaded_at") < F.col("requested_at")), ("request_id",))
+    rows = normalize_batch_cells(
+        layout_rows(inputs.sheet_rows(spark, base), seen.select("source_file").distinct(), distinct=False)
+    ).where(is_complete())
+    batch = tag_batch(attach_periods(rows, periods).join(seen, ["request_id", "source_file"]))
+    stored = attach_periods(stored_complete(spark, base), periods)
     keep = ["request_id", *MERGED_COLUMNS, "priority", "_up_at", "_up_id"]
     then_state = fold_state(batch.select(keep).unionByName(stored.select(keep)), ("request_id",))
     then_pairs = stable(then_state.groupBy("request_id", "staff", "department").agg(F.count(F.lit(1)).alias("n")))
@@ -197,4 +199,3 @@ def report_drift(spark: SparkSession, base: str) -> DataFrame:
     both = then_m.join(now_m, ["request_id", "row_pos", "col_pos"])
     changed = both.where(F.col("count_then") != F.col("count_now"))
     return changed.select("request_id", "row_pos", "col_pos", "staff", "department", "count_then", "count_now")
-
