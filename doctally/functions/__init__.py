@@ -10,6 +10,7 @@ from doctally.functions.dates import (
     normalize_date_text,
     parse_dash_date,
     parse_slash_date,
+    safe_date,
     slash_date_text,
     utc_day,
 )
@@ -33,6 +34,7 @@ __all__ = [
     "parse_slash_date",
     "remark_cleaned",
     "roster_array",
+    "safe_date",
     "slash_date_text",
     "strip_space",
     "utc_day",

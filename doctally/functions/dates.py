@@ -102,3 +102,8 @@ def slash_date_text(d: Column) -> Column:
 def utc_day(ts: Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
+def safe_date(text: Column, pattern: str = "yyyy-M-d") -> Column:
+    """The date that ``text`` names in the Spark datetime ``pattern``, or null when it does not parse."""
+    return F.to_date(F.try_to_timestamp(text, F.lit(pattern)))

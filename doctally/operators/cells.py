@@ -20,3 +20,11 @@ def transform_cells(
     wanted = {name: i + 1 for i, name in enumerate(columns)}
     out = [fn(wanted[c], F.col(c)).alias(c) if c in wanted else F.col(c) for c in df.columns]
     return df.select(*out)
+
+
+def standardize(df: DataFrame) -> DataFrame:
+    """Every column as a string, null as ``""``; nothing trimmed.
+
+    A frame without columns stays a frame without columns.
+    """
+    return df.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in df.columns])

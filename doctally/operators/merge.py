@@ -131,3 +131,20 @@ def stage_counts(candidates: DataFrame, key: Sequence[str] = MERGE_KEY) -> DataF
         z("after_dedup").alias("after_dedup"),
         z("after_dedup").alias("saved"),
     )
+
+
+def dedup_on_present_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key made of the key columns the frame has; with none of them, the frame as it is."""
+    present = [k for k in key if k in df.columns]
+    return keep_first_per_key(df, present, order) if present else df
+
+
+class MissingColumns(ValueError):
+    """Raised when a table lacks columns a job needs."""
+
+
+def require_columns(df: DataFrame, columns: Sequence[str], what: str) -> None:
+    """Stop with :class:`MissingColumns` when ``df`` lacks any of ``columns``."""
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise MissingColumns(f"{what} lacks columns: {', '.join(missing)}")

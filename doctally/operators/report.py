@@ -80,3 +80,14 @@ def report_matrix(pairs: DataFrame, rosters: DataFrame, keys: Sequence[str]) ->
                 "department", F.coalesce(F.col("_s"), F.lit(0)).cast("bigint").alias("doc_count"))
     )
     return cells.unionByName(row_totals).unionByName(total_row).unionByName(grand)
+
+
+def pivot_report(report: DataFrame, departments: Sequence[str], label: str = "氏名") -> DataFrame:
+    """Wide form of one period's long report: one row per staff position, one column per department.
+
+    ``departments`` are the period's department items in roster order (small,
+    from the request); the label column is headed ``label`` ("name").  Cells
+    are zero-filled already, so the pivot sums exactly one value per cell.
+    """
+    wide = report.groupBy("row_pos", "staff").pivot("department", list(departments)).agg(F.sum("doc_count"))
+    return wide.orderBy("row_pos").select(F.col("staff").alias(label), *[F.col(f"`{d}`") for d in departments])

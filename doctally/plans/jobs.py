@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doctally.operators.merge import merge_candidates, merge_rows, stage_counts
+from doctally.operators.merge import merge_candidates, merge_rows, require_columns, stage_counts
 from doctally.plans import history, inputs, merge, stats, workload
 from doctally.plans.requests import checked_requests
 from doctally.sinks import LedgerStore, write_reports
@@ -112,7 +112,9 @@ def run_reports(
     from doctally.plans.requests import stored_report_rows
 
     if rows is None:
-        rows = stored_report_rows(inputs.ledger_rows(spark, base))
+        ledger = inputs.ledger_rows(spark, base)
+        require_columns(ledger, ["received_date", "staff", "department"], "the ledger")
+        rows = stored_report_rows(ledger)
     if rows.isEmpty():
         raise EmptyLedger("the ledger has no rows")
     requests = inputs.report_requests(spark, base)

@@ -115,3 +115,12 @@ def test_date_labels(spark):
 def test_utc_day_and_slash_text(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 3, 5, 23, 59, 59, tzinfo=dt.timezone.utc),)], "t timestamp")
     assert df.select(slash_date_text(utc_day(F.col("t")))).first()[0] == "2024/03/05"
+
+
+def test_safe_date_and_standardize(spark):
+    from doctally.functions import safe_date
+    from doctally.operators.cells import standardize
+
+    assert one_column(spark, ["2023-5-1", "2023/05/01", None], safe_date) == [dt.date(2023, 5, 1), None, None]
+    df = spark.createDataFrame([(1, "X", True), (None, None, False), (3, "Z", None)], "A bigint, B string, C boolean")
+    assert [tuple(r) for r in standardize(df).collect()] == [("1", "X", "true"), ("", "", "false"), ("3", "Z", "")]

@@ -95,3 +95,15 @@ def test_stage_counts_and_reasons(spark):
                       "after_staff_filter": 2, "after_dedup": 2, "saved": 2}
     reasons = sorted(r[0] for r in c.select(incomplete_reason()).collect() if r[0])
     assert reasons == ["both", "request_date", "staff"]
+
+
+def test_dedup_on_present_key_and_missing_columns(spark):
+    import pytest
+
+    from doctally.operators.merge import MissingColumns, dedup_on_present_key, require_columns
+
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "patient_id string, row_no int")
+    assert sorted(r.row_no for r in dedup_on_present_key(df, ["received_date", "patient_id"], ["row_no"]).collect()) == [1, 3]
+    assert dedup_on_present_key(df, ["doctor"], ["row_no"]).count() == 3
+    with pytest.raises(MissingColumns):
+        require_columns(df, ["staff"], "the ledger")

@@ -73,3 +73,13 @@ def test_missing_bound_counts_every_row(spark):
     reqs = requests_df(spark, (1, None, "2025-01-31", "A", "X"), (2, "", "", "A", "X"))
     grid = {(r.request_id, r.row_pos, r.col_pos): r.doc_count for r in report_for_rows(rows, reqs).collect()}
     assert grid[(1, 1, 1)] == 2 and grid[(2, 1, 1)] == 2
+
+
+def test_wide_pivot_follows_roster_order(spark):
+    from doctally.operators.report import pivot_report
+
+    pairs = [("A", "X"), ("A", "Y"), ("B", "Y")]
+    req = requests_df(spark, (1, "2025-01-01", "2025-01-31", "B,A", f"Y,{TOTAL_LABEL},X"))
+    wide = pivot_report(report_for_rows(rows_df(spark, pairs), req), ["Y", TOTAL_LABEL, "X"])
+    assert wide.columns == ["氏名", "Y", TOTAL_LABEL, "X"]
+    assert [tuple(r) for r in wide.collect()] == [("B", 1, 1, 0), ("A", 1, 2, 1), (TOTAL_LABEL, 2, 3, 1)]
