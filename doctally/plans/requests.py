@@ -97,18 +97,20 @@ def daily_pairs(rows: DataFrame) -> DataFrame:
 def attach_periods(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """Rows with a ``received_date``, each repeated once per request whose period holds it.
 
-    A request with both bounds is expanded into its days and joined on the
-    date, an equi-join.  A request with a bound missing covers every row, null
-    dates included; those requests come from the request settings table, one
-    row each, and are broadcast to the rows.
+    The requests are report settings, a handful of rows; their periods reach
+    every task as one scalar subquery, like a broadcast.  Each row is paired
+    with every period and the pairs outside it are dropped at once, in the
+    same generated code, so nothing is shuffled or materialised in between;
+    every request with a bound missing holds every row, null dates included.
+    This is a single pass, without a join or a second scan of the rows.
     """
-    bounded = requests.where(F.col("filtered")).select(
-        "request_id", F.explode(F.sequence("start_day", "end_day")).alias("received_date")
-    )
-    in_bounded = rows.join(bounded, "received_date")
-    everything = requests.where(~F.col("filtered")).select("request_id", F.lit(True).alias("_all"))
-    in_all = rows.withColumn("_all", F.lit(True)).join(F.broadcast(everything), "_all").drop("_all")
-    return in_bounded.unionByName(in_all)
+    periods = requests.select(
+        F.collect_list(F.struct("request_id", "filtered", "start_day", "end_day")).alias("_periods")
+    ).scalar()
+    paired = rows.select("*", F.explode(periods).alias("_period"))
+    p = F.col("_period")
+    holding = ~p["filtered"] | F.col("received_date").between(p["start_day"], p["end_day"])
+    return paired.where(holding).withColumn("request_id", p["request_id"]).drop("_period")
 
 
 def request_daily(daily: DataFrame, requests: DataFrame) -> DataFrame:
