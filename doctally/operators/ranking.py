@@ -81,7 +81,7 @@ def global_rank(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key_names = [f"_k{i}" for i in range(len(keys))]
     order = [F.col(k).asc_nulls_first() for k in key_names]
-    keyed = df.select("*", *[k.alias(n_) for k, n_ in zip(keys, key_names)])
+    keyed = stable(df.select("*", *[k.alias(n_) for k, n_ in zip(keys, key_names)]))
     ranged = keyed.repartitionByRange(n, *order).sortWithinPartitions(*order)
     ranged = ranged.withColumn(_PID, F.spark_partition_id())
     schema = T.StructType(ranged.schema.fields + [T.StructField(_LOCAL, T.LongType(), False)])
