@@ -124,18 +124,22 @@ def approx_request_lag_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_received_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Zero-filled calendar of merged documents per day and department over the ledger's span."""
-    m = merge_ledger(spark, base).where(F.col("received_date").isNotNull())
+    """Zero-filled calendar of merged documents per day and department over the ledger's span.
+
+    The departments are every department of the merged ledger, dated or not;
+    the days run from its earliest to its latest received date.
+    """
+    m = merge_ledger(spark, base)
     # One pass over the ledger, materialised: the span, the departments and the
     # counts all derive from this small table.
     by_day = stable(m.groupBy("received_date", "department").agg(F.count(F.lit(1)).alias("n")))
-    counts = by_day.where(F.col("department").isNotNull())
+    counts = by_day.where(F.col("received_date").isNotNull() & F.col("department").isNotNull())
     # The span is a scalar subquery, so every department row expands into the
     # span's days on the executors without a join.
     span = by_day.select(
         F.struct(F.min("received_date").alias("lo"), F.max("received_date").alias("hi"))
     ).scalar()
-    departments = counts.select("department").distinct()
+    departments = by_day.where(F.col("department").isNotNull()).select("department").distinct()
     calendar = departments.select(
         F.explode(F.sequence(span.getField("lo"), span.getField("hi"))).alias("received_day"), "department"
     )

@@ -53,7 +53,7 @@ DAILY_RECEIVED_COUNTS_SQL = with_merge("""
 days AS (SELECT CAST(d AS DATE) AS received_day
          FROM generate_series((SELECT min(received_date) FROM dated), (SELECT max(received_date) FROM dated),
                               INTERVAL 1 DAY) t(d)),
-depts AS (SELECT DISTINCT department FROM dated WHERE department IS NOT NULL),
+depts AS (SELECT DISTINCT department FROM merged WHERE department IS NOT NULL),
 counts AS (SELECT received_date, department, count(*) AS n FROM dated WHERE department IS NOT NULL GROUP BY ALL)
 SELECT d.received_day, p.department, coalesce(c.n, 0) AS doc_count
 FROM days d CROSS JOIN depts p
