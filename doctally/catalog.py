@@ -32,6 +32,7 @@ QUERIES: dict[str, Query] = {
     "upload_quality_summary": uploads.upload_quality_summary,
     "custom_cell_transform": uploads.custom_cell_transform,
     "upload_dates_text": texts.upload_dates_text,
+    "upload_history": uploads.upload_history,
     # Texts.
     "standardize_text": texts.standardize_text,
     "date_text_forms": texts.date_text_forms,

@@ -162,3 +162,20 @@ def list_read_coercion(position: int, cell: Column) -> Column:
 def upload_layouts(spark: SparkSession, base: str) -> DataFrame:
     """Uploads with their layout, for quarantine listings."""
     return inputs.sheet_files(spark, base).select("upload_id", "source_file", upload_layout().alias("layout"))
+
+
+def upload_history(spark: SparkSession, base: str) -> DataFrame:
+    """Per file: how often it was uploaded, how many uploads were readable, first and last upload, its layouts.
+
+    Re-sent files show up with more than one upload; a file whose uploads
+    disagree on the layout is worth a look before the next merge.
+    """
+    files = inputs.sheet_files(spark, base)
+    per_file = files.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n_uploads"),
+        F.count_if(F.col("readable")).alias("n_readable"),
+        F.min("uploaded_at").alias("first_uploaded_at"),
+        F.max("uploaded_at").alias("last_uploaded_at"),
+        F.array_sort(F.collect_set(upload_layout())).alias("layouts"),
+    )
+    return per_file

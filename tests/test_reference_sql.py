@@ -64,6 +64,7 @@ PLANS = [
     (uploads.upload_overlap, uploads_sql.UPLOAD_OVERLAP_SQL),
     (uploads.late_entries, uploads_sql.LATE_ENTRIES_SQL),
     (uploads.upload_quality_summary, uploads_sql.UPLOAD_QUALITY_SQL),
+    (uploads.upload_history, uploads_sql.UPLOAD_HISTORY_SQL),
     (history.merge_ledger_stream, history_sql.STREAM_FINAL_LEDGER_SQL),
     (history.ledger_as_of, history_sql.LEDGER_AS_OF_SQL),
     (history.live_workload_counts, history_sql.LIVE_COUNTS_SQL),
