@@ -117,10 +117,11 @@ def merge_stage_counts(spark: SparkSession, base: str) -> DataFrame:
 def merge_change_log(spark: SparkSession, base: str) -> DataFrame:
     """Per document key, whether the merge added, replaced, kept or purged it."""
     c = candidates(spark, base, distinct=False)
-    first_complete = F.min(F.when(is_complete(), F.struct(*[F.col(x) for x in SURVIVOR_ORDER])))
+    # Only the survivor's origin matters, so an integer minimum suffices: it
+    # plans as a hash aggregate with a map-side partial step.
     per_key = c.groupBy(*MERGE_KEY).agg(
         F.count_if(F.col("origin") == F.lit("ledger")).alias("n_stored"),
-        first_complete.getField("priority").alias("_winner"),
+        F.min(F.when(is_complete(), F.col("priority"))).alias("_winner"),
     )
     action = (
         F.when(F.col("n_stored") == 0, F.lit("added"))
