@@ -23,8 +23,6 @@ def test_partition_count_does_not_change_the_merge(spark):
 
 WS = "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000"
 
-  　"
-
 
 def py_date_text(v):
     # The date rule written out in plain Python, for comparison.
