@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from doctally.layout import MERGE_KEY, MERGED_COLUMNS
 from doctally.operators.merge import is_complete, merge_rows, tag_batch, tag_ledger
-from doctally.plans import inputs
 from doctally.operators.report import report_matrix
-from doctally.plans.requests import accepted_requests, attach_periods
+from doctally.plans import inputs
+from doctally.plans.requests import accepted_requests, attach_periods, request_pairs_of
 from doctally.session import stable
 from doctally.sources import layout_rows
 from doctally.sources.uploads import normalize_batch_cells, upload_layout
@@ -159,13 +159,6 @@ def merge_single_upload(spark: SparkSession, base: str) -> DataFrame:
     return merge_upload(spark, base, latest_upload_id(spark, base))
 
 
-def request_pairs_of(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per-request counts of ``rows``, as the workload report computes them."""
-    from doctally.plans.workload import request_pairs_of as pairs_of
-
-    return pairs_of(rows, requests)
-
-
 def report_drift(spark: SparkSession, base: str) -> DataFrame:
     """Report cells that changed between each request's moment and the latest ledger.
 

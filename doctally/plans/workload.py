@@ -10,15 +10,15 @@ from doctally.layout import NO_DATA_RANGE, NO_DATE_LABEL, TITLE_PREFIX, TOTAL_LA
 from doctally.operators.report import REPORT_COLUMNS, report_matrix, roster_positions
 from doctally.plans import inputs
 from doctally.plans.merge import merge_ledger
-from doctally.session import stable
 from doctally.plans.requests import (
     accepted_requests,
     checked_requests,
     daily_pairs,
     request_daily,
-    request_pairs,
+    request_pairs_of,
     stored_report_rows,
 )
+from doctally.session import stable
 
 # Months covered by the monthly roster report, first and last inclusive.
 MONTHLY_FIRST = "2023-01-01"
@@ -35,18 +35,6 @@ def report_for_rows(rows: DataFrame, requests: DataFrame) -> DataFrame:
     return matrix.select("request_id", *REPORT_COLUMNS)
 
 
-def request_pairs_of(rows: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Counts per (request, staff, department), materialised once.
-
-    The rows are reduced to daily counts in one pass and checkpointed; the
-    per-request counts derived from them are checkpointed as well, because the
-    report reads them in several branches.  Both tables are small (days,
-    staff and departments), whatever the size of the ledger.
-    """
-    daily = stable(daily_pairs(rows))
-    return stable(request_pairs(request_daily(daily, accepted)))
-
-
 def workload_report(spark: SparkSession, base: str) -> DataFrame:
     """Per accepted request: listed staff by listed department in its period, with totals."""
     rows = stored_report_rows(inputs.ledger_rows(spark, base))
