@@ -29,8 +29,11 @@ PERIOD_END = "2024-06-30"
 
 
 def _distinct_texts(spark: SparkSession, base: str, cells: list[str], stored: list[str]) -> DataFrame:
-    """Distinct non-null texts of the given list-layout cells and stored columns, as ``original``."""
-    batch = inputs.raw_batch(spark, base)
+    """Distinct non-null texts of the given list-layout cells and stored columns, as ``original``.
+
+    Only distinct values matter, so the sheet rows are not deduplicated first.
+    """
+    batch = inputs.raw_batch(spark, base, distinct=False)
     ledger = inputs.ledger_rows(spark, base)
     parts = [batch.select(F.col(c).alias("original")) for c in cells]
     parts += [ledger.select(F.col(c).alias("original")) for c in stored]
