@@ -1,5 +1,7 @@
 """Every plan with a reference SQL statement gives the same rows as DuckDB over the same tables."""
 
+import os
+
 import pytest
 
 from doctally.plans import (
@@ -80,5 +82,7 @@ SCALES = ["sf0.001", "odd"]
 @pytest.mark.parametrize("plan,sql", PLANS, ids=[p.__name__ for p, _ in PLANS])
 def test_plan_matches_reference_sql(spark, scale, plan, sql):
     base = data_dir(scale)
+    if not os.path.isdir(base):
+        pytest.skip(f"no {scale} tables under TEST_DATA_DIR")
     report = diff(plan(spark, base), sql, base)
     assert report == "", report

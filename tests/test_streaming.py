@@ -50,3 +50,19 @@ def test_stream_equals_closed_form_and_survives_restart(spark, scratch):
     assert counts == normalize_rows(history.live_workload_counts(spark, base).collect())
     # Every finished state stays readable.
     assert stream.store.versions() == [0, 1, 2, 3]
+
+
+def test_replayed_batch_changes_nothing(spark, scratch):
+    base = data_dir("sf0.001")
+    stream = LedgerStream(spark, table_path(base, "sheet_rows"), table_path(base, "ledger_rows"), os.path.join(scratch, "ledger"))
+    stream.initialize()
+    uploads = inputs.sheet_files(spark, base)
+    stream.fold(uploads, 0)
+    state = normalize_rows(stream.state(1).collect())
+    counts = normalize_rows(stream.counts(1).collect())
+    # A batch interrupted after its outputs were written is replayed on restart.
+    stream.fold(uploads, 0)
+    assert normalize_rows(stream.state(1).collect()) == state
+    assert normalize_rows(stream.counts(1).collect()) == counts
+    # One batch holding every upload reaches the same final ledger as one upload at a time.
+    assert state == normalize_rows(history.merge_ledger_stream(spark, base).collect())
