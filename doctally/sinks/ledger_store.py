@@ -7,9 +7,15 @@ interrupted write leaves an unfinished folder that readers ignore; the
 previous version stays readable, and a rerun writes the same rows under the
 next number.  One writer at a time is assumed.
 
+A streaming fold changes only the months its batch touches, so it writes a
+*delta* version: just those month partitions.  Reading version N takes the
+newest full version up to N and replaces each month that a later delta (up
+to N) rewrote by that delta's copy; months are never dropped by a fold.
+
 Layout under the store root::
 
     versions/v=000001/received_month=2024-05/part-....parquet
+    deltas/v=000002/received_month=2024-05/part-....parquet
     backups/v=000001/...
     logs/v=000001/<name>/part-....parquet
 """
@@ -23,6 +29,9 @@ from doctally.layout import MERGED_COLUMNS
 
 MONTH = "received_month"
 
+# Folder name Spark gives the partition of a null month.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 # Stored ledger schema; the partition column is read as text.
 LEDGER_SCHEMA = (
     "received_date date, received_raw string, patient_id string, document_name string, staff string, "
@@ -67,20 +76,50 @@ class LedgerStore:
         return f"{self.root}/{folder}/v={version:06d}"
 
     def versions(self) -> list[int]:
-        """Finished versions, oldest first."""
-        return self._numbers("versions", finished=True)
+        """Finished versions, full or delta, oldest first."""
+        return sorted(set(self._numbers("versions", finished=True)) | set(self._numbers("deltas", finished=True)))
 
     def latest(self) -> int | None:
         done = self.versions()
         return done[-1] if done else None
 
+    def _months(self, path: str) -> dict[str | None, str]:
+        fs, p = self._fs_path(path)
+        out = {}
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(f"{MONTH}="):
+                value = name.split("=", 1)[1]
+                out[None if value == NULL_PARTITION else value] = status.getPath().toString()
+        return out
+
     def read(self, version: int | None = None, folder: str = "versions") -> DataFrame:
         """One finished version (default: the newest) with its ``received_month`` column."""
         version = self.latest() if version is None else version
         if version is None:
             raise FileNotFoundError(f"no finished ledger version under {self.root}")
-        path = self.version_path(version, folder)
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(path)
+        if folder != "versions":
+            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.version_path(version, folder))
+        full = [v for v in self._numbers("versions", finished=True) if v <= version]
+        if not full:
+            raise FileNotFoundError(f"no full ledger version at or before {version} under {self.root}")
+        base = full[-1]
+        overrides: dict[str | None, str] = {}
+        for d in self._numbers("deltas", finished=True):
+            if base < d <= version:
+                overrides.update(self._months(self.version_path(d, "deltas")))
+        ledger = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.version_path(base))
+        if not overrides:
+            return ledger
+        named = [m for m in overrides if m is not None]
+        kept = ~F.col(MONTH).isin(named) if named else F.lit(True)
+        kept = kept & F.col(MONTH).isNotNull() if None in overrides else kept | F.col(MONTH).isNull()
+        out = ledger.where(kept)
+        payload = LEDGER_SCHEMA.rsplit(",", 1)[0]
+        for month, path in overrides.items():
+            part = self.spark.read.schema(payload).parquet(path).withColumn(MONTH, F.lit(month).cast("string"))
+            out = out.unionByName(part)
+        return out
 
     def read_log(self, version: int, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/logs/v={version:06d}/{name}")
@@ -113,6 +152,27 @@ class LedgerStore:
         df.write.mode(mode).partitionBy(MONTH).parquet(self.version_path(version))
         return version
 
+    def write_delta(self, months: DataFrame, sort_keys: list | None, version: int) -> int:
+        """Write the complete rows of the months ``months`` covers as delta ``version``.
+
+        Every month present in ``months`` must hold all of that month's rows in
+        the new state; other months are left to earlier versions.  A finished
+        delta is left as it is, so a replayed write is a no-op.
+        """
+        path = self.version_path(version, "deltas")
+        if self._exists(f"{path}/_SUCCESS"):
+            return version
+        df = months.select(*MERGED_COLUMNS).withColumn(MONTH, F.date_format("received_date", "yyyy-MM"))
+        if sort_keys:
+            keyed = df.select("*", *[k.alias(f"_s{i}") for i, k in enumerate(sort_keys)])
+            order = [F.col(MONTH).asc_nulls_first()] + [F.col(f"_s{i}").asc_nulls_first() for i in range(len(sort_keys))]
+            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            df = keyed.repartitionByRange(n, *order).sortWithinPartitions(*order).drop(
+                *[f"_s{i}" for i in range(len(sort_keys))]
+            )
+        df.write.mode("overwrite").partitionBy(MONTH).parquet(path)
+        return version
+
     def backup(self, version: int) -> str:
         """Copy a finished version into ``backups``; an existing finished backup is kept."""
         target = self.version_path(version, "backups")

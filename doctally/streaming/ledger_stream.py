@@ -9,7 +9,10 @@ folds the batch's uploads into the current ledger version:
   latest upload of a key wins, then its lowest row number, and any batch row
   beats the state;
 * the new state is written as ledger version ``batch_id + 1`` (version 0 is
-  the stored ledger, cleaned), so every finished state stays readable;
+  the stored ledger, cleaned), so every finished state stays readable.  A
+  key's received month never changes, so only the months the batch touches
+  are merged and written, as a delta version; the other months are read from
+  earlier versions;
 * counts per (received month, staff, department) are updated by adding the
   new survivors of the keys the batch touched and retracting their previous
   survivors.
@@ -80,7 +83,7 @@ class LedgerStream:
     def fold(self, uploads: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of upload records into version ``batch_id``, giving ``batch_id + 1``."""
         target = batch_id + 1
-        if self.store.is_finished(target) and self._counts_finished(target):
+        if self.store.is_finished(target, "deltas") and self._counts_finished(target):
             return
         previous = self.state(batch_id)
         usable = uploads.where(upload_layout() == F.lit("list")).select(
@@ -90,7 +93,10 @@ class LedgerStream:
         rows = sheet_rows.join(usable.select("source_file").distinct(), "source_file", "left_semi")
         batch = normalize_batch_cells(rows).where(is_complete()).join(usable, "source_file")
         batch = batch.withColumns({"origin": F.lit("batch"), "ledger_row": F.lit(None).cast("bigint"), "_p": F.lit(0)})
-        carried = previous.withColumns({
+        month = F.date_format("received_date", "yyyy-MM")
+        touched_months = batch.select(month.alias("_m")).distinct()
+        in_touched = previous.join(touched_months, month.eqNullSafe(F.col("_m")), "left_semi")
+        carried = in_touched.withColumns({
             "_p": F.lit(1), "_up_at": F.lit(None).cast("timestamp"), "_up_id": F.lit(None).cast("bigint"),
         })
         order = [
@@ -101,8 +107,8 @@ class LedgerStream:
             carried.select(*MERGED_COLUMNS, "_p", "_up_at", "_up_id")
         )
         w = Window.partitionBy(*MERGE_KEY).orderBy(*order)
-        new_state = both.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*MERGED_COLUMNS)
-        self.store.write(new_state, stats.ledger_sort_keys(new_state), version=target)
+        new_months = both.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*MERGED_COLUMNS)
+        self.store.write_delta(new_months, stats.ledger_sort_keys(new_months), version=target)
 
         # Retract the previous survivors of the touched keys and add the new ones.
         touched = batch.select(*MERGE_KEY).distinct()
