@@ -99,24 +99,29 @@ def ledger_only(ledger: DataFrame, key: Sequence[str] = MERGE_KEY) -> DataFrame:
     return survivors.select(*LEDGER_COLUMNS, "ledger_row")
 
 
-def stage_counts(candidates: DataFrame, key: Sequence[str] = MERGE_KEY) -> DataFrame:
-    """One row: batch and stored rows, rows left after each filter and after dedup, rows saved.
+def key_summary(candidates: DataFrame, key: Sequence[str] = MERGE_KEY) -> DataFrame:
+    """One row per document key: batch and stored rows, rows passing each filter, survivor origin.
 
-    One aggregation per key, then one global sum: the key groups are combined
-    map-side, so no row crosses the network more than once.
+    A hash aggregation with a map-side partial step; the stage counts and the
+    change log both derive from it, so a merge job reads its inputs once for both.
     """
-    per_key = candidates.groupBy(*key).agg(
-        F.count_if(F.col("origin") == F.lit("batch")).alias("b"),
-        F.count_if(F.col("origin") == F.lit("ledger")).alias("s"),
-        F.count_if(has_request()).alias("r"),
-        F.count_if(has_request() & has_staff()).alias("k"),
+    return candidates.groupBy(*key).agg(
+        F.count_if(F.col("origin") == F.lit("batch")).alias("n_batch"),
+        F.count_if(F.col("origin") == F.lit("ledger")).alias("n_stored"),
+        F.count_if(has_request()).alias("n_request"),
+        F.count_if(has_request() & has_staff()).alias("n_complete"),
+        F.min(F.when(is_complete(), F.col("priority"))).alias("winner"),
     )
-    totals = per_key.agg(
-        F.sum("b").alias("batch_rows"),
-        F.sum("s").alias("stored_rows"),
-        F.sum("r").alias("after_request_filter"),
-        F.sum("k").alias("after_staff_filter"),
-        F.count_if(F.col("k") > 0).alias("after_dedup"),
+
+
+def stage_counts_of(summary: DataFrame) -> DataFrame:
+    """One row: batch and stored rows, rows left after each filter and after dedup, rows saved."""
+    totals = summary.agg(
+        F.sum("n_batch").alias("batch_rows"),
+        F.sum("n_stored").alias("stored_rows"),
+        F.sum("n_request").alias("after_request_filter"),
+        F.sum("n_complete").alias("after_staff_filter"),
+        F.count_if(F.col("n_complete") > 0).alias("after_dedup"),
     )
 
     def z(name: str) -> Column:
@@ -133,6 +138,27 @@ def stage_counts(candidates: DataFrame, key: Sequence[str] = MERGE_KEY) -> DataF
     )
 
 
+def stage_counts(candidates: DataFrame, key: Sequence[str] = MERGE_KEY) -> DataFrame:
+    """One row: batch and stored rows, rows left after each filter and after dedup, rows saved.
+
+    One aggregation per key, then one global sum: the key groups are combined
+    map-side, so no row crosses the network more than once.
+    """
+    return stage_counts_of(key_summary(candidates, key))
+
+
+def change_log_of(summary: DataFrame, key: Sequence[str] = MERGE_KEY) -> DataFrame:
+    """Per key found in stored rows or in the result: added, replaced, kept or purged."""
+    action = (
+        F.when(F.col("n_stored") == 0, F.lit("added"))
+        .when(F.col("winner").isNull(), F.lit("purged"))
+        .when(F.col("winner") == 0, F.lit("replaced"))
+        .otherwise(F.lit("kept"))
+    )
+    logged = summary.where((F.col("n_stored") > 0) | F.col("winner").isNotNull())
+    return logged.select(*key, action.alias("action"), F.col("n_stored").cast("bigint"))
+
+
 def dedup_on_present_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key made of the key columns the frame has; with none of them, the frame as it is."""
     present = [k for k in key if k in df.columns]

@@ -13,10 +13,19 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doctally.operators.merge import merge_candidates, merge_rows, require_columns, stage_counts
+from doctally.operators.merge import (
+    change_log_of,
+    key_summary,
+    merge_candidates,
+    merge_rows,
+    require_columns,
+    stage_counts,
+    stage_counts_of,
+)
 from doctally.plans import history, inputs, merge, stats, workload
 from doctally.plans.requests import checked_requests
 from doctally.sinks import LedgerStore, write_reports
+from doctally.session import stable
 from doctally.sources import classify_uploads
 
 
@@ -75,8 +84,10 @@ def run_merge(spark: SparkSession, base: str, store_root: str) -> MergeRun:
     if batch.isEmpty():
         raise EmptyBatch("no list-layout upload has rows")
     merged = merge_rows(batch, inputs.stored(spark, base))
-    logs = {"quarantine": quarantine(spark, base), "change_log": merge.merge_change_log(spark, base)}
-    return _finish(store, merged, merge.merge_stage_counts(spark, base), logs)
+    # One per-key summary of the candidates gives both the change log and the stage counts.
+    summary = stable(key_summary(merge.candidates(spark, base)))
+    logs = {"quarantine": quarantine(spark, base), "change_log": change_log_of(summary)}
+    return _finish(store, merged, stage_counts_of(summary), logs)
 
 
 def run_single_upload(spark: SparkSession, base: str, upload_id: int, store_root: str) -> MergeRun:

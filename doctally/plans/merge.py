@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from doctally.layout import LEDGER_COLUMNS, MERGE_KEY, REPORT_LAYOUT_KEY
 from doctally.operators.merge import (
     SURVIVOR_ORDER,
+    change_log_of,
     has_request,
     has_staff,
     incomplete_reason,
     is_complete,
     keep_first_per_key,
+    key_summary,
     ledger_only,
     merge_candidates,
     merge_rows,
@@ -116,18 +118,4 @@ def merge_stage_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def merge_change_log(spark: SparkSession, base: str) -> DataFrame:
     """Per document key, whether the merge added, replaced, kept or purged it."""
-    c = candidates(spark, base, distinct=False)
-    # Only the survivor's origin matters, so an integer minimum suffices: it
-    # plans as a hash aggregate with a map-side partial step.
-    per_key = c.groupBy(*MERGE_KEY).agg(
-        F.count_if(F.col("origin") == F.lit("ledger")).alias("n_stored"),
-        F.min(F.when(is_complete(), F.col("priority"))).alias("_winner"),
-    )
-    action = (
-        F.when(F.col("n_stored") == 0, F.lit("added"))
-        .when(F.col("_winner").isNull(), F.lit("purged"))
-        .when(F.col("_winner") == 0, F.lit("replaced"))
-        .otherwise(F.lit("kept"))
-    )
-    logged = per_key.where((F.col("n_stored") > 0) | F.col("_winner").isNotNull())
-    return logged.select(*MERGE_KEY, action.alias("action"), F.col("n_stored").cast("bigint"))
+    return change_log_of(key_summary(candidates(spark, base, distinct=False)))
