@@ -4,6 +4,8 @@
     python -m doctally run QUERY DATA_DIR [--show N] [--out PATH]
     python -m doctally merge DATA_DIR STORE_DIR
     python -m doctally report DATA_DIR OUT_DIR
+    python -m doctally stream DATA_DIR LANDING_DIR STORE_DIR CHECKPOINT_DIR
+    python -m doctally workbooks FOLDER OUT_PATH
 """
 
 from __future__ import annotations
@@ -29,6 +31,15 @@ def main(argv: list[str] | None = None) -> int:
     report = sub.add_parser("report", help="write the report of every accepted request")
     report.add_argument("data_dir")
     report.add_argument("out_dir")
+    stream = sub.add_parser("stream", help="fold upload records landing as Parquet files into the ledger")
+    stream.add_argument("data_dir", help="folder with sheet_rows and ledger_rows")
+    stream.add_argument("landing_dir", help="folder where upload records (sheet_files rows) land")
+    stream.add_argument("store_dir")
+    stream.add_argument("checkpoint_dir")
+    stream.add_argument("--files-per-batch", type=int, default=1)
+    books = sub.add_parser("workbooks", help="read every .xlsx/.xlsm file under a folder into long-form cells")
+    books.add_argument("folder")
+    books.add_argument("out_path")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -54,6 +65,21 @@ def main(argv: list[str] | None = None) -> int:
         from doctally.plans.jobs import run_reports
 
         run_reports(spark, args.data_dir, args.out_dir).show(100, truncate=False)
+    elif args.command == "stream":
+        from doctally.sources.tables import read_table, table_path
+        from doctally.streaming import LedgerStream
+
+        schema = read_table(spark, args.data_dir, "sheet_files").schema
+        job = LedgerStream(
+            spark, table_path(args.data_dir, "sheet_rows"), table_path(args.data_dir, "ledger_rows"), args.store_dir
+        )
+        query = job.start(args.landing_dir, args.checkpoint_dir, schema, args.files_per_batch, available_now=True)
+        query.awaitTermination()
+        print(f"ledger version {job.store.latest()}")
+    elif args.command == "workbooks":
+        from doctally.sources.workbook import read_workbooks
+
+        read_workbooks(spark, args.folder).write.mode("overwrite").parquet(args.out_path)
     return 0
 
 
