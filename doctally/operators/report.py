@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doctally.layout import TOTAL_LABEL
@@ -37,6 +37,12 @@ def roster_positions(rosters: DataFrame, keys: Sequence[str]) -> tuple[DataFrame
     return staff, depts
 
 
+def _grouping_id(grouped: Sequence[str], columns: Sequence[str]) -> int:
+    # grouping_id() sets bit (n - 1 - i) for every column i that is rolled up.
+    n = len(columns)
+    return sum(1 << (n - 1 - i) for i, c in enumerate(columns) if c not in grouped)
+
+
 def report_matrix(pairs: DataFrame, rosters: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Long-form report per period key.
 
@@ -46,40 +52,61 @@ def report_matrix(pairs: DataFrame, rosters: DataFrame, keys: Sequence[str]) ->
     has one row per listed staff member plus the total row (``row_pos`` n+1)
     and per listed department (``col_pos``), with ``doc_count`` 0 where nothing
     counts.
+
+    The counts are read once: one grouping-sets aggregation gives the cells
+    (per staff and department), the total row (per department) and the grand
+    total (per period, staffed rows only).  The grid of output positions comes
+    from the rosters and is joined with those counts once; row totals are a
+    window over each staff row's cells.
     """
     keys = list(keys)
+    columns = [*keys, "staff", "department"]
+    cell_level = _grouping_id(columns, columns)
+    dept_level = _grouping_id([*keys, "department"], columns)
+    period_level = _grouping_id(keys, columns)
+    levels = pairs.groupingSets([columns, [*keys, "department"], keys], *columns).agg(
+        F.sum("n").alias("_n"),
+        F.sum(F.when(F.col("staff").isNotNull(), F.col("n"))).alias("_staffed"),
+        F.grouping_id().alias("_level"),
+    )
+
     staff, depts = roster_positions(rosters, keys)
     listed = depts.where(F.col("department") != F.lit(TOTAL_LABEL))
     total_col = depts.where(F.col("department") == F.lit(TOTAL_LABEL))
-    n_staff = rosters.select(*keys, (F.size("staff_items") + 1).cast("int").alias("total_pos"))
-
-    cells = (
-        staff.join(listed, keys)
-        .join(pairs, keys + ["staff", "department"], "left")
-        .select(*keys, "row_pos", "staff", "col_pos", "department",
-                F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("doc_count"))
-    )
-    row_totals = (
-        staff.join(cells.groupBy(*keys, "row_pos").agg(F.sum("doc_count").alias("_s")), keys + ["row_pos"], "left")
-        .join(total_col, keys)
-        .select(*keys, "row_pos", "staff", "col_pos", "department",
-                F.coalesce(F.col("_s"), F.lit(0)).cast("bigint").alias("doc_count"))
+    n_staff = rosters.select(*keys, (F.size("staff_items") + 1).cast("int").alias("row_pos"))
+    total_label = F.lit(TOTAL_LABEL).alias("staff")
+
+    def lookup(df: DataFrame, kind: str, level: int, by_staff: bool, by_dept: bool) -> DataFrame:
+        return df.select(
+            *keys, "row_pos", "staff", "col_pos", "department",
+            F.lit(kind).alias("_kind"), F.lit(level).alias("_lk_level"),
+            (F.col("staff") if by_staff else F.lit(None).cast("string")).alias("_lk_staff"),
+            (F.col("department") if by_dept else F.lit(None).cast("string")).alias("_lk_dept"),
+        )
+
+    grid = (
+        lookup(staff.join(listed, keys), "cell", cell_level, True, True)
+        .unionByName(lookup(staff.join(total_col, keys), "row_total", -1, False, False))
+        .unionByName(lookup(listed.join(n_staff, keys).select(*keys, "row_pos", total_label, "col_pos", "department"),
+                            "column_total", dept_level, False, True))
+        .unionByName(lookup(total_col.join(n_staff, keys).select(*keys, "row_pos", total_label, "col_pos", "department"),
+                            "grand_total", period_level, False, False))
     )
-    by_dept = pairs.groupBy(*keys, "department").agg(F.sum("n").alias("_s"))
-    total_row = (
-        listed.join(by_dept, keys + ["department"], "left")
-        .join(n_staff, keys)
-        .select(*keys, F.col("total_pos").alias("row_pos"), F.lit(TOTAL_LABEL).alias("staff"), "col_pos",
-                "department", F.coalesce(F.col("_s"), F.lit(0)).cast("bigint").alias("doc_count"))
+    match = [grid[k] == levels[k] for k in keys] + [
+        grid["_lk_level"] == levels["_level"],
+        grid["_lk_staff"].eqNullSafe(levels["staff"]),
+        grid["_lk_dept"].eqNullSafe(levels["department"]),
+    ]
+    found = grid.join(levels, match, "left").select(
+        *[grid[k] for k in keys], grid["row_pos"], grid["staff"], grid["col_pos"], grid["department"],
+        grid["_kind"], F.coalesce(F.when(grid["_kind"] == "grand_total", levels["_staffed"]).otherwise(levels["_n"]),
+                                  F.lit(0)).alias("_value"),
     )
-    staffed = pairs.where(F.col("staff").isNotNull()).groupBy(*keys).agg(F.sum("n").alias("_s"))
-    grand = (
-        total_col.join(staffed, keys, "left")
-        .join(n_staff, keys)
-        .select(*keys, F.col("total_pos").alias("row_pos"), F.lit(TOTAL_LABEL).alias("staff"), "col_pos",
-                "department", F.coalesce(F.col("_s"), F.lit(0)).cast("bigint").alias("doc_count"))
+    row_cells = F.sum(F.when(F.col("_kind") == "cell", F.col("_value")).otherwise(0)).over(
+        Window.partitionBy(*keys, "row_pos")
     )
-    return cells.unionByName(row_totals).unionByName(total_row).unionByName(grand)
+    doc_count = F.when(F.col("_kind") == "row_total", row_cells).otherwise(F.col("_value"))
+    return found.select(*keys, "row_pos", "staff", "col_pos", "department", doc_count.cast("bigint").alias("doc_count"))
 
 
 def pivot_report(report: DataFrame, departments: Sequence[str], label: str = "氏名") -> DataFrame:
