@@ -173,6 +173,20 @@ class LedgerStore:
         df.write.mode("overwrite").partitionBy(MONTH).parquet(path)
         return version
 
+    def compact(self, version: int | None = None) -> int:
+        """Write ``version`` (default: the newest) in full under its own number.
+
+        Reads of it and of later deltas then start from this copy instead of
+        overlaying every earlier delta.  A finished full copy is kept as it is.
+        """
+        version = self.latest() if version is None else version
+        if version is None:
+            raise FileNotFoundError(f"no finished ledger version under {self.root}")
+        if not self.is_finished(version):
+            state = self.read(version)
+            state.write.mode("overwrite").partitionBy(MONTH).parquet(self.version_path(version))
+        return version
+
     def backup(self, version: int) -> str:
         """Copy a finished version into ``backups``; an existing finished backup is kept."""
         target = self.version_path(version, "backups")

@@ -46,11 +46,17 @@ def _counts(df: DataFrame) -> DataFrame:
 class LedgerStream:
     """A streaming fold of uploads into a versioned ledger under ``store_root``."""
 
-    def __init__(self, spark: SparkSession, sheet_rows_path: str, ledger_rows_path: str, store_root: str):
+    def __init__(
+        self, spark: SparkSession, sheet_rows_path: str, ledger_rows_path: str, store_root: str,
+        compact_every: int = 50,
+    ):
         self.spark = spark
         self.sheet_rows_path = sheet_rows_path
         self.ledger_rows_path = ledger_rows_path
         self.store = LedgerStore(spark, store_root)
+        # Every this many batches the state is also written in full, so reads
+        # never overlay more than this many deltas.
+        self.compact_every = compact_every
 
     # State ----------------------------------------------------------------
     def counts_path(self, version: int) -> str:
@@ -124,6 +130,8 @@ class LedgerStream:
         merged.where(F.col("doc_count") != 0).select(
             *COUNT_KEYS, F.col("doc_count").cast("bigint")
         ).write.mode("overwrite").parquet(self.counts_path(target))
+        if self.compact_every and target % self.compact_every == 0:
+            self.store.compact(target)
 
     # The query --------------------------------------------------------------
     def start(self, landing_dir: str, checkpoint: str, upload_schema, files_per_batch: int = 1, available_now: bool = True):

@@ -66,3 +66,18 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     assert normalize_rows(stream.counts(1).collect()) == counts
     # One batch holding every upload reaches the same final ledger as one upload at a time.
     assert state == normalize_rows(history.merge_ledger_stream(spark, base).collect())
+
+
+def test_compaction_keeps_every_state(spark, scratch):
+    base = data_dir("sf0.001")
+    landing = os.path.join(scratch, "landing")
+    stream = LedgerStream(
+        spark, table_path(base, "sheet_rows"), table_path(base, "ledger_rows"), os.path.join(scratch, "ledger"),
+        compact_every=2,
+    )
+    schema = land(spark, base, landing, 3)
+    run(spark, stream, landing, os.path.join(scratch, "stream-checkpoint"), schema)
+    # Version 2 was also written in full; versions 1 and 3 are deltas over earlier states.
+    assert stream.store.is_finished(2) and not stream.store.is_finished(3)
+    final = normalize_rows(stream.state().select(*MERGED_COLUMNS).collect())
+    assert final == normalize_rows(history.merge_ledger_stream(spark, base).collect())
