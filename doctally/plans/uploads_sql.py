@@ -94,7 +94,7 @@ SELECT q.*, coalesce(t.typed_twice, 0) AS typed_twice FROM q LEFT JOIN twins t U
 
 UPLOAD_HISTORY_SQL = f"""
 SELECT source_file, count(*) AS n_uploads, count(*) FILTER (WHERE readable) AS n_readable,
-       min(uploaded_at) AS first_uploaded_at, max(uploaded_at) AS last_uploaded_at,
+       timezone('UTC', min(uploaded_at)) AS first_uploaded_at, timezone('UTC', max(uploaded_at)) AS last_uploaded_at,
        list_sort(list(DISTINCT {_LAYOUT})) AS layouts
 FROM sheet_files GROUP BY ALL
 """
