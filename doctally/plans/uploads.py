@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doctally.functions import strip_space, utc_day
 from doctally.layout import CELL_COLUMNS, MERGE_KEY
 from doctally.operators.cells import transform_cells
 from doctally.plans import inputs
-from doctally.session import stable
 from doctally.sources import classify_uploads as classify, layout_rows, list_layout_files
 from doctally.sources.uploads import normalize_batch_cells, upload_layout
 
@@ -73,11 +72,12 @@ def upload_overlap(spark: SparkSession, base: str) -> DataFrame:
     """Per list-layout file: rows repeating stored documents or other files' rows, and new rows."""
     rows = _file_rows(spark, base)
     key = F.struct(*MERGE_KEY).alias("_key")
-    # Work at (key, file) granularity: a key shared by many rows is one row per file here.
-    per_file_key = stable(rows.groupBy(key, "source_file").agg(F.count(F.lit(1)).alias("_n")))
-    files_per_key = per_file_key.groupBy("_key").agg(F.count(F.lit(1)).alias("_files"))
+    # Work at (key, file) granularity: a key shared by many rows is one row per
+    # file here, so counting a key's files in a window stays small.
+    per_file_key = rows.groupBy(key, "source_file").agg(F.count(F.lit(1)).alias("_n"))
+    with_files = per_file_key.withColumn("_files", F.count(F.lit(1)).over(Window.partitionBy("_key")))
     stored_keys = inputs.stored(spark, base).select(key).distinct().withColumn("_stored", F.lit(True))
-    flagged = per_file_key.join(files_per_key, "_key").join(stored_keys, "_key", "left")
+    flagged = with_files.join(stored_keys, "_key", "left")
     in_ledger = F.coalesce(F.col("_stored"), F.lit(False))
     in_other = F.col("_files") > 1
     out = flagged.groupBy("source_file").agg(
