@@ -14,6 +14,8 @@ from doctally.functions.text import fullwidth_digits_to_ascii
 
 # Optional sign, digits, single underscores only between digits.
 _INTEGER_TEXT = r"\A[+-]?[0-9]+(_[0-9]+)*\z"
+# Already canonical: ASCII digits without a leading zero (or a lone zero).
+_PLAIN_INTEGER = r"\A(?:[1-9][0-9]*|0)\z"
 
 
 def _compact(c: Column) -> Column:
@@ -25,6 +27,11 @@ def is_integer_id(c: Column) -> Column:
     return F.coalesce(_compact(c).rlike(_INTEGER_TEXT), F.lit(False))
 
 
+def is_plain_integer(c: Column) -> Column:
+    """True for IDs already in canonical integer form, the common case."""
+    return c.rlike(_PLAIN_INTEGER)
+
+
 def compact_id(c: Column) -> Column:
     """The ID with full-width digits folded to ASCII and all Unicode white space removed."""
     return _compact(c)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from doctally.functions import blank_to_null, parse_slash_date
 from doctally.functions.dates import first_token, slash_three_parts
-from doctally.functions.ids import canonical_from_compact, compact_id
+from doctally.functions.ids import canonical_from_compact, compact_id, is_plain_integer
 from doctally.layout import CELL_COLUMNS, LIST_LAYOUT, LIST_ROLES, REPORT_LAYOUT, REPORT_ROLES
 
 
@@ -95,20 +95,25 @@ def _normalize(
     regular expression runs once per value.
     """
     cells = df.select(*ids, *carry, *[F.col(src).alias(f"_{role}") for role, src in roles.items()])
+    # Most patient IDs are already canonical integers; they skip the rewriting.
     tokens = cells.select(
         "*",
         first_token(F.col("_received")).alias("_rt"),
         first_token(F.col("_request")).alias("_qt"),
-        compact_id(F.col("_patient_id")).alias("_pc"),
+        is_plain_integer(F.col("_patient_id")).alias("_pplain"),
     )
+    pid = F.col("_patient_id")
     texts = tokens.select(
-        "*", slash_three_parts(F.col("_rt")).alias("_rn"), slash_three_parts(F.col("_qt")).alias("_qn")
+        "*",
+        slash_three_parts(F.col("_rt")).alias("_rn"),
+        slash_three_parts(F.col("_qt")).alias("_qn"),
+        F.when(F.col("_pplain"), pid).otherwise(compact_id(pid)).alias("_pc"),
     )
     typed = texts.select(
         "*",
         parse_slash_date(F.col("_rn")).alias("received_date"),
         parse_slash_date(F.col("_qn")).alias("request_date"),
-        canonical_from_compact(F.col("_patient_id"), F.col("_pc")).alias("patient_id"),
+        F.when(F.col("_pplain"), pid).otherwise(canonical_from_compact(pid, F.col("_pc"))).alias("patient_id"),
     )
     others = [r for r in roles if r not in _DATE_ROLES and r != "patient_id"]
     out = [

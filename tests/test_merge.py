@@ -107,3 +107,10 @@ def test_dedup_on_present_key_and_missing_columns(spark):
     assert dedup_on_present_key(df, ["doctor"], ["row_no"]).count() == 3
     with pytest.raises(MissingColumns):
         require_columns(df, ["staff"], "the ledger")
+
+
+def test_patient_ids_through_the_staged_normalisation(spark):
+    ids = ["0", "00", "-0", "12", "012", " 12", "１２", "T-1", "", None, "1_2", "12.0"]
+    rows = [R1[:1] + (v,) + R1[2:] for v in ids]
+    got = [r.patient_id for r in normalize_batch_cells(sheet(spark, *rows)).orderBy("row_no").collect()]
+    assert got == ["0", "0", "0", "12", "12", "12", "12", "T-1", None, None, "12", "12.0"]
