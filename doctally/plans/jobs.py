@@ -141,6 +141,14 @@ def run_reports(
 def run_merge_then_report(spark: SparkSession, base: str, store_root: str, out_dir: str) -> tuple[MergeRun, DataFrame]:
     """Merge every upload, then report the default request from the new ledger version."""
     run = run_merge(spark, base, store_root)
-    ledger = LedgerStore(spark, store_root).read(run.version)
+    store = LedgerStore(spark, store_root)
+    request = checked_requests(inputs.report_requests(spark, base)).where(
+        F.col("request_id") == workload.DEFAULT_REQUEST
+    ).select("status", "filtered", "start_day", "end_day").first()
+    if request is not None and request.status == "ok" and request.filtered:
+        # A bounded period reads only its months of the new version.
+        ledger = store.read_period(request.start_day, request.end_day, run.version)
+    else:
+        ledger = store.read(run.version)
     rows = workload.merged_report_rows(ledger)
     return run, run_reports(spark, base, out_dir, rows, [workload.DEFAULT_REQUEST])

@@ -121,6 +121,17 @@ class LedgerStore:
             out = out.unionByName(part)
         return out
 
+    def read_period(self, start, end, version: int | None = None) -> DataFrame:
+        """Rows received from ``start`` to ``end`` (dates, inclusive), reading only those months.
+
+        The month predicate is stated on the partition column, so only the
+        period's month folders are listed and scanned; the date predicate then
+        trims the first and last month.
+        """
+        lo, hi = start.strftime("%Y-%m"), end.strftime("%Y-%m")
+        ledger = self.read(version)
+        return ledger.where(F.col(MONTH).between(lo, hi) & F.col("received_date").between(F.lit(start), F.lit(end)))
+
     def read_log(self, version: int, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/logs/v={version:06d}/{name}")
 

@@ -110,6 +110,27 @@ def test_report_of_empty_ledger_fails(spark, scratch):
 
 def test_merge_then_report_reads_the_new_version(spark, scratch):
     base = data_dir("sf0.001")
-    run, status = jobs.run_merge_then_report(spark, base, os.path.join(scratch, "ledger"), os.path.join(scratch, "reports"))
+    out = os.path.join(scratch, "reports")
+    run, status = jobs.run_merge_then_report(spark, base, os.path.join(scratch, "ledger"), out)
     assert run.version == 1
     assert [r.request_id for r in status.collect()] == [101]
+    from doctally.plans import workload
+
+    expected = normalize_rows(workload.merge_then_report(spark, base).collect())
+    written = spark.read.parquet(out).drop("report_name")
+    assert normalize_rows(written.select(*workload.merge_then_report(spark, base).columns).collect()) == expected
+
+
+def test_period_read_prunes_month_partitions(spark, scratch):
+    import datetime as dt
+
+    base = data_dir("sf0.001")
+    store_root = os.path.join(scratch, "ledger")
+    jobs.run_merge(spark, base, store_root)
+    store = LedgerStore(spark, store_root)
+    start, end = dt.date(2024, 4, 1), dt.date(2024, 6, 30)
+    period = store.read_period(start, end)
+    plan = period._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(received_month" in plan
+    expected = store.read().where(F.col("received_date").between(start, end)).count()
+    assert period.count() == expected
