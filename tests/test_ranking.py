@@ -44,3 +44,25 @@ def test_rank_by_count_shares_ranks(spark):
     df = spark.createDataFrame(counts, "k string, c bigint")
     got = {r.k: r.rank for r in rank_by_count(df, "c").collect()}
     assert got == {"b": 1, "e": 1, "a": 3, "c": 3, "d": 5}
+
+
+def test_ledger_sort_order(spark):
+    import datetime as dt
+
+    from doctally.plans.stats import ledger_sort_keys
+
+    rows = [
+        (dt.date(2023, 5, 15), None, "内科", "102"),
+        (dt.date(2023, 5, 10), None, "外科", "101"),
+        (dt.date(2023, 5, 15), None, "内科", "103"),
+        (dt.date(2023, 5, 15), None, "内科", "20"),
+        (dt.date(2023, 5, 15), None, "内科", "T-1"),
+        (dt.date(2023, 5, 15), None, "内科", None),
+        (dt.date(2023, 5, 15), None, "内科", "0"),
+        (None, "不明", "内科", "5"),
+    ]
+    df = spark.createDataFrame(rows, "received_date date, received_raw string, department string, patient_id string")
+    ranked = global_rank(df, ledger_sort_keys(df), "rk", partitions=3).collect()
+    got = sorted(((r.rk, r.patient_id) for r in ranked), key=lambda t: (t[0], t[1] or ""))
+    # Null dates first; then 10 May; on 15 May the null ID ties with 0, then numbers by value, then text.
+    assert got == [(1, "5"), (2, "101"), (3, None), (3, "0"), (5, "20"), (6, "102"), (7, "103"), (8, "T-1")]
