@@ -95,3 +95,12 @@ def test_bad_files_give_error_rows_in_parallel(spark, tmp_path):
     good = [r for r in rows if r.source_file.endswith("good.xlsx")]
     assert len(good) == 9 and {r.row_no for r in good} == {2}
     assert [r.value for r in good if r.position == 3] == ["診断書"]
+
+
+def test_active_sheet_is_read(tmp_path):
+    path = os.path.join(tmp_path, "c.xlsx")
+    workbook(path, [header_row(), (2, [cell("C2", 9, "s")])], SHARED, active=1, extra_sheet=True)
+    # The second sheet is active and empty, so nothing is read from the first one.
+    assert decode_workbook("c.xlsx", open(path, "rb").read()) == []
+    workbook(path, [header_row(), (2, [cell("C2", 9, "s")])], SHARED, active=0, extra_sheet=True)
+    assert [r[4] for r in decode_workbook("c.xlsx", open(path, "rb").read()) if r[2] == 3] == ["診断書"]
