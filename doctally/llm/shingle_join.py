@@ -223,3 +223,15 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))], ["id", "shingles"]
         )
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``docs`` with the smallest id of each group of near duplicates; all columns stay as they are.
+
+    Of rows that repeat an id one stays, and of rows with a null id one for each text.
+    """
+    found = similar_components(docs, id_col, text_col, **options)
+    later = found.filter(F.col(id_col) != F.col("component")).select(F.col(id_col).alias("_later")).distinct()
+    kept = docs.join(later, F.col(id_col) == F.col("_later"), "left_anti")
+    kept = kept.withColumn("_copy", F.when(F.col(id_col).isNull(), F.xxhash64(text_col)))
+    return kept.dropDuplicates([id_col, "_copy"]).select(*docs.columns)
