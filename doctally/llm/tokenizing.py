@@ -14,9 +14,11 @@ import re
 import numpy as np
 
 #: Words remembered before the memory is cleared.
-_REMEMBERED = 300_000
+_REMEMBERED = 600_000
 #: A space inside a longer run of white space, where words can't be told apart by spaces alone.
 _RUN = re.compile(r"\s \s|\s \Z")
+#: How byte-level vocabularies write a space.
+_SPACE = "\u0120"
 
 
 class Encoder:
@@ -27,24 +29,48 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self._tokenizer.get_vocab()
+        self._starts_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._starts_word[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
         self._known: dict[str, bytes] = {}
+        #: Known words that are empty or begin with white space.
+        self._spaced: set[str] = set()
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype=np.uint32).tobytes() for e in found]
 
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of ``words``, each after a space.
+
+        Most are encoded as one text and told apart by their spaces.  A word with
+        white space at an end could run into its neighbour and is encoded alone.
+        """
+        self._spaced.update(w for w in words if not w or w[0].isspace())
+        alone = [w for w in words if not w or w[0].isspace() or w[-1].isspace()]
+        self._known.update(zip(alone, self._encode([f" {w}" for w in alone])))
+        rest = list(words.difference(alone))
+        if rest:
+            ids = self._encode([" " + " ".join(rest)])[0]
+            starts = np.flatnonzero(self._starts_word[np.frombuffer(ids, dtype=np.uint32)]) * 4
+            ends = [*starts[1:].tolist(), len(ids)]
+            self._known.update(zip(rest, (ids[a:b] for a, b in zip(starts.tolist(), ends, strict=True)), strict=True))
+
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of ``text``; a null or empty text has none."""
         if not text:
             return np.empty(0, dtype=np.uint32)
-        if _RUN.search(text):
-            return np.frombuffer(self._encode([text])[0], dtype=np.uint32)
         first, *words = text.split(" ")
-        new = list(set(words).difference(self._known))
+        distinct = set(words)
+        new = distinct.difference(self._known)
         if len(self._known) + len(new) > _REMEMBERED:
             self._known.clear()
-            new = list(set(words))
-        self._known.update(zip(new, self._encode([f" {w}" for w in new])))
+            self._spaced.clear()
+            new = distinct
+        if new:
+            self._learn(new)
+        if not distinct.isdisjoint(self._spaced) and _RUN.search(text):
+            return np.frombuffer(self._encode([text])[0], dtype=np.uint32)
         ids = b"".join(map(self._known.__getitem__, words))
         return np.frombuffer((self._encode([first])[0] if first else b"") + ids, dtype=np.uint32)
 
