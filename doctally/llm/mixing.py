@@ -143,12 +143,12 @@ def mixed_documents(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", te
         F.when(F.col("end_word") > F.col("first_word"), F.array(F.struct(F.col("first_word").alias("a"), F.col("end_word").alias("b"))))
         .otherwise(F.array().cast("array<struct<a: bigint, b: bigint>>")),
     )
-    plan = plan.filter("taken > 0").select(F.col(id_col).alias("_id"), F.col("text_key").alias("_key"), "size", F.explode(ranges).alias("_part"))
-    plan = plan.groupBy("_id", "_key", "size").agg(F.collect_list("_part").alias("_parts"))
+    plan = plan.filter("taken > 0").select(F.col(id_col).alias("_id"), F.col("text_key").alias("_key"), F.col("size").alias("_size"), F.explode(ranges).alias("_part"))
+    plan = plan.groupBy("_id", "_key", "_size").agg(F.collect_list("_part").alias("_parts"))
     keyed = docs.withColumn("_text_key", F.xxhash64(text_col)).dropDuplicates([id_col, "_text_key"])
     joined = keyed.join(plan, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")))
     joined = joined.withColumn("_part", F.explode("_parts"))
     words = F.regexp_extract_all(text_col, F.lit(r"[\x20\x09-\x0D]*" + WORDS), F.lit(0))
     part = F.array_join(F.slice(words, (F.col("_part.a") + 1).cast("int"), (F.col("_part.b") - F.col("_part.a")).cast("int")), "")
-    text = F.when((F.col("_part.a") == 0) & (F.col("_part.b") == F.col("size")), F.col(text_col)).otherwise(part)
+    text = F.when((F.col("_part.a") == 0) & (F.col("_part.b") == F.col("_size")), F.col(text_col)).otherwise(part)
     return joined.withColumn(text_col, text).select(*docs.columns)
