@@ -3,7 +3,10 @@
     python -m doctally list
     python -m doctally run QUERY DATA_DIR [--show N] [--out PATH]
     python -m doctally merge DATA_DIR STORE_DIR
-    python -m doctally report DATA_DIR OUT_DIR
+    python -m doctally upload DATA_DIR STORE_DIR UPLOAD_ID
+    python -m doctally clean DATA_DIR STORE_DIR
+    python -m doctally report DATA_DIR OUT_DIR [--store STORE_DIR]
+    python -m doctally merge-report DATA_DIR STORE_DIR OUT_DIR
     python -m doctally stream DATA_DIR LANDING_DIR STORE_DIR CHECKPOINT_DIR
     python -m doctally workbooks FOLDER OUT_PATH
 """
@@ -28,9 +31,21 @@ def main(argv: list[str] | None = None) -> int:
     merge = sub.add_parser("merge", help="fold every upload into the next ledger version")
     merge.add_argument("data_dir")
     merge.add_argument("store_dir")
+    upload = sub.add_parser("upload", help="fold one upload into the next ledger version")
+    upload.add_argument("data_dir")
+    upload.add_argument("store_dir")
+    upload.add_argument("upload_id", type=int)
+    tidy = sub.add_parser("clean", help="write the ledger cleaned on its own as the next version")
+    tidy.add_argument("data_dir")
+    tidy.add_argument("store_dir")
+    both = sub.add_parser("merge-report", help="merge every upload, then write the default report")
+    both.add_argument("data_dir")
+    both.add_argument("store_dir")
+    both.add_argument("out_dir")
     report = sub.add_parser("report", help="write the report of every accepted request")
     report.add_argument("data_dir")
     report.add_argument("out_dir")
+    report.add_argument("--store", help="report the newest version of this ledger store instead of ledger_rows")
     stream = sub.add_parser("stream", help="fold upload records landing as Parquet files into the ledger")
     stream.add_argument("data_dir", help="folder with sheet_rows and ledger_rows")
     stream.add_argument("landing_dir", help="folder where upload records (sheet_files rows) land")
@@ -64,7 +79,22 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "report":
         from doctally.plans.jobs import run_reports
 
-        run_reports(spark, args.data_dir, args.out_dir).show(100, truncate=False)
+        run_reports(spark, args.data_dir, args.out_dir, store_root=args.store).show(100, truncate=False)
+    elif args.command == "upload":
+        from doctally.plans.jobs import run_single_upload
+
+        result = run_single_upload(spark, args.data_dir, args.upload_id, args.store_dir)
+        print(f"ledger version {result.version}: {result.counts}")
+    elif args.command == "clean":
+        from doctally.plans.jobs import run_dedup_ledger
+
+        print(f"ledger version {run_dedup_ledger(spark, args.data_dir, args.store_dir)}")
+    elif args.command == "merge-report":
+        from doctally.plans.jobs import run_merge_then_report
+
+        result, status = run_merge_then_report(spark, args.data_dir, args.store_dir, args.out_dir)
+        print(f"ledger version {result.version}: {result.counts}")
+        status.show(100, truncate=False)
     elif args.command == "stream":
         from doctally.sources.tables import read_table, table_path
         from doctally.streaming import LedgerStream

@@ -33,6 +33,9 @@ QUERIES: dict[str, Query] = {
     "custom_cell_transform": uploads.custom_cell_transform,
     "upload_dates_text": texts.upload_dates_text,
     "upload_history": uploads.upload_history,
+    "missing_lists": uploads.missing_lists,
+    "stream_quarantine": uploads.stream_quarantine,
+    "workbook_decode": uploads.workbook_decode,
     # Texts.
     "standardize_text": texts.standardize_text,
     "date_text_forms": texts.date_text_forms,
@@ -65,6 +68,7 @@ QUERIES: dict[str, Query] = {
     "period_labels": workload.period_labels,
     "totals_reconciliation": workload.totals_reconciliation,
     "unlisted_names": workload.unlisted_names,
+    "staff_backlog": workload.staff_backlog,
     # Upload history.
     "merge_ledger_stream": history.merge_ledger_stream,
     "ledger_as_of": history.ledger_as_of,

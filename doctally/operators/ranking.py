@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -31,7 +32,7 @@ def _local_ranks(key_names: list[str], dense_rows: bool):
             n = batch.num_rows
             if n == 0:
                 continue
-            positions = pa.array(range(seen + 1, seen + n + 1), pa.int64())
+            positions = pa.array(np.arange(seen + 1, seen + n + 1))
             if dense_rows:
                 out = positions
             else:

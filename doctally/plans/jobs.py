@@ -13,16 +13,18 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doctally.layout import LEDGER_COLUMNS
 from doctally.operators.merge import (
     change_log_of,
     key_summary,
+    ledger_only,
     merge_candidates,
     merge_rows,
     require_columns,
     stage_counts,
     stage_counts_of,
 )
-from doctally.plans import history, inputs, merge, stats, workload
+from doctally.plans import history, inputs, stats, workload
 from doctally.plans.requests import checked_requests
 from doctally.sinks import LedgerStore, write_reports
 from doctally.session import stable
@@ -61,6 +63,13 @@ def quarantine(spark: SparkSession, base: str) -> DataFrame:
     return c.where(~F.col("usable")).select("upload_id", "source_file", "layout", reason.alias("reason"))
 
 
+def stored_ledger(spark: SparkSession, base: str, store: LedgerStore) -> DataFrame:
+    """Rows that the next merge starts from: the newest finished version, or ``ledger_rows`` while there is none."""
+    if store.latest() is None:
+        return inputs.stored(spark, base)
+    return store.read().select(*LEDGER_COLUMNS, "ledger_row")
+
+
 def _finish(store: LedgerStore, merged: DataFrame, counts: DataFrame, logs: dict[str, DataFrame]) -> MergeRun:
     version = store.write(merged, stats.ledger_sort_keys(merged))
     backup = store.backup(version)
@@ -69,11 +78,11 @@ def _finish(store: LedgerStore, merged: DataFrame, counts: DataFrame, logs: dict
     saved = store.read(version).count()
     counts_row = counts.withColumn("saved", F.lit(saved).cast("bigint"))
     written["stage_counts"] = store.write_log(version, "stage_counts", counts_row)
-    return MergeRun(version, backup, counts_row.first().asDict(), written)
+    return MergeRun(version, backup, store.read_log(version, "stage_counts").first().asDict(), written)
 
 
 def run_merge(spark: SparkSession, base: str, store_root: str) -> MergeRun:
-    """Fold every list-layout upload into the stored ledger and write the next version.
+    """Fold every list-layout upload into the newest ledger version and write the next one.
 
     Unusable uploads are listed in the ``quarantine`` log; an empty batch stops
     the run before anything is written.  The change log and the stage counts
@@ -83,26 +92,27 @@ def run_merge(spark: SparkSession, base: str, store_root: str) -> MergeRun:
     batch = inputs.batch(spark, base, distinct=False)
     if batch.isEmpty():
         raise EmptyBatch("no list-layout upload has rows")
-    merged = merge_rows(batch, inputs.stored(spark, base))
+    stored = stored_ledger(spark, base, store)
+    merged = merge_rows(batch, stored)
     # One per-key summary of the candidates gives both the change log and the stage counts.
-    summary = stable(key_summary(merge.candidates(spark, base)))
+    summary = stable(key_summary(merge_candidates(inputs.batch(spark, base), stored)))
     logs = {"quarantine": quarantine(spark, base), "change_log": change_log_of(summary)}
     return _finish(store, merged, stage_counts_of(summary), logs)
 
 
 def run_single_upload(spark: SparkSession, base: str, upload_id: int, store_root: str) -> MergeRun:
-    """Fold one upload into the stored ledger; a rejected upload raises and writes nothing."""
+    """Fold one upload into the newest ledger version; a rejected upload raises and writes nothing."""
     store = LedgerStore(spark, store_root)
     batch = history.upload_batch(spark, base, upload_id)
-    stored = inputs.stored(spark, base)
+    stored = stored_ledger(spark, base, store)
     counts = stage_counts(merge_candidates(batch, stored))
     return _finish(store, merge_rows(batch, stored), counts, {})
 
 
 def run_dedup_ledger(spark: SparkSession, base: str, store_root: str) -> int:
-    """Write the stored ledger cleaned on its own as the next version; the previous one stays readable."""
+    """Write the newest ledger version cleaned on its own as the next one; the previous one stays readable."""
     store = LedgerStore(spark, store_root)
-    cleaned = merge.dedup_ledger(spark, base).withColumns({
+    cleaned = ledger_only(stored_ledger(spark, base, store)).withColumns({
         "origin": F.lit("ledger"),
         "source_file": F.lit(None).cast("string"),
         "row_no": F.lit(None).cast("int"),
@@ -111,22 +121,26 @@ def run_dedup_ledger(spark: SparkSession, base: str, store_root: str) -> int:
 
 
 def run_reports(
-    spark: SparkSession, base: str, out_dir: str, rows: DataFrame | None = None, request_ids: list[int] | None = None
+    spark: SparkSession, base: str, out_dir: str, rows: DataFrame | None = None, request_ids: list[int] | None = None,
+    store_root: str | None = None, may_be_empty: bool = False,
 ) -> DataFrame:
     """Write the workload report of each accepted request under its observed-period name.
 
-    ``rows`` are report rows (received_date, staff, department); by default the
-    stored ledger as the report reads it.  Returns every request with its
+    ``rows`` are report rows (received_date, staff, department).  Without them the
+    newest version under ``store_root`` is reported, or else ``ledger_rows``.  Returns every request with its
     status and, for accepted ones, the report name; rejected requests are
-    listed with the reason and get no report.  An empty ledger is an error.
+    listed with the reason and get no report.  An empty ledger is an error
+    unless ``may_be_empty``; a period without documents is reported as zeros.
     """
     from doctally.plans.requests import stored_report_rows
 
+    if rows is None and store_root is not None:
+        rows = workload.merged_report_rows(LedgerStore(spark, store_root).read())
     if rows is None:
         ledger = inputs.ledger_rows(spark, base)
         require_columns(ledger, ["received_date", "staff", "department"], "the ledger")
         rows = stored_report_rows(ledger)
-    if rows.isEmpty():
+    if not may_be_empty and rows.isEmpty():
         raise EmptyLedger("the ledger has no rows")
     requests = inputs.report_requests(spark, base)
     if request_ids is not None:
@@ -142,6 +156,8 @@ def run_merge_then_report(spark: SparkSession, base: str, store_root: str, out_d
     """Merge every upload, then report the default request from the new ledger version."""
     run = run_merge(spark, base, store_root)
     store = LedgerStore(spark, store_root)
+    if store.read(run.version).isEmpty():
+        raise EmptyLedger("the ledger has no rows")
     request = checked_requests(inputs.report_requests(spark, base)).where(
         F.col("request_id") == workload.DEFAULT_REQUEST
     ).select("status", "filtered", "start_day", "end_day").first()
@@ -151,4 +167,4 @@ def run_merge_then_report(spark: SparkSession, base: str, store_root: str, out_d
     else:
         ledger = store.read(run.version)
     rows = workload.merged_report_rows(ledger)
-    return run, run_reports(spark, base, out_dir, rows, [workload.DEFAULT_REQUEST])
+    return run, run_reports(spark, base, out_dir, rows, [workload.DEFAULT_REQUEST], may_be_empty=True)

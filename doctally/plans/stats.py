@@ -155,24 +155,33 @@ def top_patients_by_documents(spark: SparkSession, base: str) -> DataFrame:
     """Patients with the most merged documents: rank at most 20, ties included."""
     m = merge_ledger(spark, base).where(F.col("patient_id").isNotNull())
     counts = stable(m.groupBy("patient_id").agg(F.count(F.lit(1)).alias("doc_count")))
-    ranked = rank_by_count(counts, "doc_count")
+    # The count in the last shown place; only patients that reach it are ranked.
+    shown = counts.orderBy(F.desc("doc_count")).limit(TOP_PATIENTS).agg(F.min("doc_count")).scalar()
+    ranked = rank_by_count(counts.where(F.col("doc_count") >= shown), "doc_count")
     return ranked.where(F.col("rank") <= TOP_PATIENTS).select("patient_id", "doc_count", "rank")
 
 
 def ledger_sort_keys(df: DataFrame) -> list:
     """Sort key of the ledger: date, raw date, department, then numeric IDs before text IDs.
 
-    A null patient ID sorts as the number 0; integer IDs compare by value
-    (exact up to 38 digits) and text IDs by code point.
+    A null patient ID sorts as the number 0.  Canonical integer IDs of any length
+    compare by value: by their number of digits, below zero for negative ones,
+    then digit by digit, with the digits of negative ones turned round.  Text
+    IDs compare by code point.
     """
-    is_int = F.col("patient_id").isNull() | is_integer_id(F.col("patient_id"))
-    number = F.when(is_int, F.coalesce(F.col("patient_id").try_cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)")))
+    number = F.coalesce("patient_id", F.lit("0"))
+    is_int = is_integer_id(number)
+    negative = number.startswith("-")
+    digits = F.regexp_replace(number, "^-", "")
+    size = F.when(is_int, F.when(negative, -F.length(digits)).otherwise(F.length(digits)))
+    digits = F.when(is_int, F.when(negative, F.translate(digits, "0123456789", "9876543210")).otherwise(digits))
     return [
         F.col("received_date"),
         F.col("received_raw"),
         F.col("department"),
         F.when(is_int, F.lit(0)).otherwise(F.lit(1)),
-        number,
+        size,
+        digits,
         F.when(~is_int, F.col("patient_id")),
     ]
 
@@ -180,5 +189,6 @@ def ledger_sort_keys(df: DataFrame) -> list:
 def sort_ledger(spark: SparkSession, base: str) -> DataFrame:
     """Each merged row's rank in the ledger order; rows equal on the whole sort key share it."""
     m = merge_ledger(spark, base)
-    ranked = global_rank(m, ledger_sort_keys(m), "sort_rank")
+    keys = m.select(*MERGE_KEY)
+    ranked = global_rank(keys, ledger_sort_keys(keys), "sort_rank")
     return ranked.select(*MERGE_KEY, F.col("sort_rank").cast("bigint"))

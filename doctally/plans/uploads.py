@@ -11,8 +11,10 @@ from doctally.functions import strip_space, utc_day
 from doctally.layout import CELL_COLUMNS, MERGE_KEY
 from doctally.operators.cells import transform_cells
 from doctally.plans import inputs
+from doctally.session import stable
 from doctally.sources import classify_uploads as classify, layout_rows, list_layout_files
 from doctally.sources.uploads import normalize_batch_cells, upload_layout
+from doctally.sources.workbook import decode_rows
 
 # Days after receipt beyond which an upload counts as late.
 LATE_AFTER_DAYS = 31
@@ -95,15 +97,20 @@ def late_entries(spark: SparkSession, base: str) -> DataFrame:
     first_upload = files.where(F.col("readable")).groupBy("source_file").agg(
         F.min(utc_day(F.col("uploaded_at"))).alias("_upload_day")
     )
-    rows = _file_rows(spark, base).join(first_upload, "source_file", "left")
+    # Counted per file and day first, so a large file joins as a few rows.
+    by_day = _file_rows(spark, base).groupBy("source_file", "received_date").agg(F.count("received_date").alias("_n"))
+    rows = by_day.join(first_upload, "source_file", "left")
     lag = F.datediff("_upload_day", "received_date")
-    out = rows.groupBy("source_file").agg(
-        F.count("received_date").alias("dated_rows"),
-        F.count_if(lag > LATE_AFTER_DAYS).alias("late_rows"),
+
+    def rows_with(condition) -> Column:
+        return F.sum(F.when(condition, F.col("_n")).otherwise(0)).cast("bigint")
+
+    return rows.groupBy("source_file").agg(
+        F.sum("_n").cast("bigint").alias("dated_rows"),
+        rows_with(lag > LATE_AFTER_DAYS).alias("late_rows"),
         F.max(lag).cast("int").alias("max_lag"),
-        F.count_if(lag < 0).alias("future_rows"),
+        rows_with(lag < 0).alias("future_rows"),
     )
-    return out
 
 
 def upload_quality_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -179,3 +186,41 @@ def upload_history(spark: SparkSession, base: str) -> DataFrame:
         F.array_sort(F.collect_set(upload_layout())).alias("layouts"),
     )
     return per_file
+
+
+_LIST_PATH = r"^([\s\S]+)/([0-9]{4})/(0[1-9]|1[0-2])/[^/]+$"
+
+
+def missing_lists(spark: SparkSession, base: str) -> DataFrame:
+    """Desks and months, between the first and last month of any list, without a usable upload."""
+    uploads = classify(inputs.sheet_files(spark, base), inputs.sheet_rows(spark, base))
+    path = F.col("source_file")
+    month = F.concat(F.regexp_extract(path, _LIST_PATH, 2), F.lit("-"), F.regexp_extract(path, _LIST_PATH, 3), F.lit("-01"))
+    dated = uploads.where(path.rlike(_LIST_PATH)).select(
+        F.regexp_extract(path, _LIST_PATH, 1).alias("desk"), month.try_cast("date").alias("month"), "usable"
+    )
+    found = stable(dated.groupBy("desk", "month").agg(F.max("usable").alias("usable"), F.count(F.lit(1)).alias("n")))
+    span = found.agg(F.struct(F.min("month").alias("first"), F.max("month").alias("last"))).scalar()
+    months = F.sequence(span["first"], span["last"], F.expr("interval 1 month"))
+    calendar = found.select("desk").distinct().select("desk", F.explode(months).alias("month"))
+    missing = calendar.join(found, ["desk", "month"], "left").where(~F.coalesce("usable", F.lit(False)))
+    return missing.select(
+        "desk", F.date_format("month", "yyyy-MM").alias("list_month"),
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("rejected_uploads"),
+    )
+
+
+def stream_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Uploads that cannot be folded into the ledger, why, and the later upload of the file that made up for them."""
+    layouts = classify(inputs.sheet_files(spark, base), inputs.sheet_rows(spark, base))
+    uploads = layouts.join(inputs.sheet_files(spark, base).select("upload_id", "uploaded_at"), "upload_id")
+    later = Window.partitionBy("source_file").orderBy("uploaded_at", "upload_id").rowsBetween(1, Window.unboundedFollowing)
+    resolved = F.first(F.when(F.col("usable"), F.col("upload_id")), ignorenulls=True).over(later)
+    reason = F.when(F.col("layout") == F.lit("list"), F.lit("empty")).otherwise(F.col("layout"))
+    listed = uploads.withColumn("resolved_by", resolved).where(~F.col("usable"))
+    return listed.select("upload_id", "source_file", "uploaded_at", reason.alias("reason"), "resolved_by")
+
+
+def workbook_decode(spark: SparkSession, base: str) -> DataFrame:
+    """The rows of each stored spreadsheet file's active sheet as text cells, with an error row for a bad file."""
+    return decode_rows(inputs.workbooks(spark, base))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doctally.functions import date_labels
-from doctally.layout import NO_DATA_RANGE, NO_DATE_LABEL, TITLE_PREFIX, TOTAL_LABEL
+from doctally.functions import date_labels, utc_day
+from doctally.layout import MERGE_KEY, NO_DATA_RANGE, NO_DATE_LABEL, TITLE_PREFIX, TOTAL_LABEL
+from doctally.operators.merge import SURVIVOR_ORDER, has_staff, is_complete, keep_first_per_key, merge_candidates
 from doctally.operators.report import REPORT_COLUMNS, report_matrix, roster_positions
 from doctally.plans import inputs
 from doctally.plans.merge import merge_ledger
@@ -169,3 +170,27 @@ def unlisted_names(spark: SparkSession, base: str) -> DataFrame:
         "request_id", F.lit("department").alias("kind"), F.col("department").alias("value"),
         F.col("doc_count").cast("bigint"),
     ))
+
+
+def staff_backlog(spark: SparkSession, base: str) -> DataFrame:
+    """Per staff member and day, the documents received but not yet requested from the doctor.
+
+    Each document adds one on its first day of waiting and takes one away on the
+    day of its request.  The waiting numbers are running sums of these changes,
+    so no row is made for each document and day.
+    """
+    candidates = merge_candidates(inputs.batch(spark, base, distinct=False), inputs.stored(spark, base)).where(has_staff())
+    # A complete row beats every incomplete one; among equals the merge's order holds.
+    ranked = candidates.withColumn("incomplete", (~is_complete()).cast("int"))
+    documents = keep_first_per_key(ranked, MERGE_KEY, ("incomplete", *SURVIVOR_ORDER))
+    last = inputs.sheet_files(spark, base).agg(F.max(utc_day(F.col("uploaded_at"))).alias("last")).scalar()
+    until = F.least(F.coalesce("request_date", F.date_add(last, 1)), F.date_add(last, 1))
+    waiting = documents.where(F.col("received_date").isNotNull() & F.col("request_raw").isNull())
+    waiting = waiting.select("staff", F.col("received_date").alias("start"), until.alias("until")).where("start < until")
+    changes = waiting.select("staff", F.explode(F.array(
+        F.struct(F.col("start").alias("day"), F.lit(1).alias("n")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("n")),
+    )).alias("c")).groupBy("staff", F.col("c.day").alias("day")).agg(F.sum("c.n").alias("n"))
+    in_order = Window.partitionBy("staff").orderBy("day")
+    spans = changes.select("staff", "day", F.sum("n").over(in_order).alias("waiting"), F.lead("day").over(in_order).alias("next"))
+    days = F.explode(F.sequence("day", F.date_sub("next", 1)))
+    return spans.where("waiting > 0").select("staff", days.alias("day"), F.col("waiting").cast("bigint"))

@@ -138,6 +138,16 @@ class LedgerStore:
     def is_finished(self, version: int, folder: str = "versions") -> bool:
         return self._exists(f"{self.version_path(version, folder)}/_SUCCESS")
 
+    def _sorted(self, df: DataFrame, sort_keys: list | None) -> DataFrame:
+        """``df`` range-partitioned and sorted by month and sort key."""
+        if not sort_keys:
+            return df
+        names = [f"_s{i}" for i in range(len(sort_keys))]
+        keyed = df.select("*", *[k.alias(name) for k, name in zip(sort_keys, names)])
+        order = [F.col(c).asc_nulls_first() for c in [MONTH, *names]]
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return keyed.repartitionByRange(n, *order).sortWithinPartitions(*order).drop(*names)
+
     def write(self, ledger: DataFrame, sort_keys: list | None = None, version: int | None = None) -> int:
         """Write ``ledger`` as the next version (or as ``version``) and return its number.
 
@@ -147,19 +157,13 @@ class LedgerStore:
         replayed write is a no-op; an unfinished one is rewritten.
         """
         if version is None:
-            numbers = self._numbers("versions", finished=False)
+            numbers = sorted(self._numbers("versions", finished=False) + self._numbers("deltas", finished=False))
             version = (numbers[-1] + 1) if numbers else 1
         elif self.is_finished(version):
             return version
         mode = "errorifexists" if not self._exists(self.version_path(version)) else "overwrite"
         df = ledger.select(*MERGED_COLUMNS).withColumn(MONTH, F.date_format("received_date", "yyyy-MM"))
-        if sort_keys:
-            keyed = df.select("*", *[k.alias(f"_s{i}") for i, k in enumerate(sort_keys)])
-            order = [F.col(MONTH).asc_nulls_first()] + [F.col(f"_s{i}").asc_nulls_first() for i in range(len(sort_keys))]
-            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            df = keyed.repartitionByRange(n, *order).sortWithinPartitions(*order).drop(
-                *[f"_s{i}" for i in range(len(sort_keys))]
-            )
+        df = self._sorted(df, sort_keys)
         df.write.mode(mode).partitionBy(MONTH).parquet(self.version_path(version))
         return version
 
@@ -174,17 +178,11 @@ class LedgerStore:
         if self._exists(f"{path}/_SUCCESS"):
             return version
         df = months.select(*MERGED_COLUMNS).withColumn(MONTH, F.date_format("received_date", "yyyy-MM"))
-        if sort_keys:
-            keyed = df.select("*", *[k.alias(f"_s{i}") for i, k in enumerate(sort_keys)])
-            order = [F.col(MONTH).asc_nulls_first()] + [F.col(f"_s{i}").asc_nulls_first() for i in range(len(sort_keys))]
-            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            df = keyed.repartitionByRange(n, *order).sortWithinPartitions(*order).drop(
-                *[f"_s{i}" for i in range(len(sort_keys))]
-            )
+        df = self._sorted(df, sort_keys)
         df.write.mode("overwrite").partitionBy(MONTH).parquet(path)
         return version
 
-    def compact(self, version: int | None = None) -> int:
+    def compact(self, version: int | None = None, sort_keys: list | None = None) -> int:
         """Write ``version`` (default: the newest) in full under its own number.
 
         Reads of it and of later deltas then start from this copy instead of
@@ -194,7 +192,7 @@ class LedgerStore:
         if version is None:
             raise FileNotFoundError(f"no finished ledger version under {self.root}")
         if not self.is_finished(version):
-            state = self.read(version)
+            state = self._sorted(self.read(version), sort_keys)
             state.write.mode("overwrite").partitionBy(MONTH).parquet(self.version_path(version))
         return version
 

@@ -66,15 +66,14 @@ def layout_rows(sheet_rows: DataFrame, files: DataFrame, distinct: bool = True)
     """Distinct ``(source_file, row_no)`` rows of the given files.
 
     Rows sharing a file and row number are identical copies (a re-sent file
-    repeats its rows), so whole-row ``distinct`` keeps each row once.  It plans
-    as a hash aggregate with a map-side partial step, which avoids sorting the
-    long remark and memo texts.  The semi-join keeps only the files' rows
-    before the shuffle.  With ``distinct`` false the copies are kept, for
+    repeats its rows), so one row is kept for each file and row number.  Cells
+    that the caller does not use are then neither read nor shuffled.  The
+    semi-join keeps only the files' rows before the shuffle.  With ``distinct`` false the copies are kept, for
     callers that collapse them anyway (a keyed deduplication ranks identical
     copies equally), which saves a shuffle of the whole batch.
     """
     rows = sheet_rows.join(files, "source_file", "left_semi")
-    return rows.distinct() if distinct else rows
+    return rows.dropDuplicates(["source_file", "row_no"]) if distinct else rows
 
 
 def batch_rows(sheet_files: DataFrame, sheet_rows: DataFrame, distinct: bool = True) -> DataFrame:

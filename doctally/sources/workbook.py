@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import math
 import re
 import zipfile
 from collections.abc import Iterator
@@ -71,13 +72,17 @@ def _date_styles(zf: zipfile.ZipFile) -> set[int]:
     return dates
 
 
-def _number_text(raw: str, is_date: bool, epoch: dt.datetime) -> str:
-    x = float(raw)
-    if is_date:
-        moment = epoch + dt.timedelta(days=x)
-        moment = moment.replace(microsecond=0)
-        return str(moment)
-    return str(int(x)) if x.is_integer() and "e" not in raw.lower() else raw
+def _number_text(raw: str, is_date: bool, date1904: bool) -> str:
+    """The day of a date as ``YYYY/MM/DD``; the stored text of other numbers and of dates out of range."""
+    if not is_date:
+        return raw
+    days = math.floor(float(raw))
+    # The 1900 system counts a 29 February 1900, so earlier days lie one day later.
+    epoch = dt.date(1904, 1, 1) if date1904 else dt.date(1899, 12, 31 if days < 60 else 30)
+    try:
+        return (epoch + dt.timedelta(days=days)).strftime("%Y/%m/%d")
+    except OverflowError:
+        return raw
 
 
 def _active_sheet(zf: zipfile.ZipFile) -> tuple[str, bool]:
@@ -94,8 +99,11 @@ def _active_sheet(zf: zipfile.ZipFile) -> tuple[str, bool]:
     return path, date1904
 
 
-def decode_workbook(source_file: str, content: bytes) -> list[tuple]:
-    """Long-form rows of one workbook's active sheet, or one error row."""
+def sheet_cells(content: bytes | None) -> dict[int, dict[int, str | None]] | None:
+    """Cells A to I of the active sheet by row number and column, or None when the file is damaged.
+
+    A row or cell without an address follows the one before it.
+    """
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
         sheet_path, date1904 = _active_sheet(zf)
@@ -103,13 +111,14 @@ def decode_workbook(source_file: str, content: bytes) -> list[tuple]:
         if "xl/sharedStrings.xml" in zf.namelist():
             shared = [_text(si) for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).iterfind("m:si", _NS)]
         dates = _date_styles(zf)
-        epoch = dt.datetime(1904, 1, 1) if date1904 else dt.datetime(1899, 12, 30)
         rows: dict[int, dict[int, str | None]] = {}
+        r = 0
         for row in ET.fromstring(zf.read(sheet_path)).iterfind("m:sheetData/m:row", _NS):
-            r = int(row.get("r"))
+            r = int(row.get("r") or r + 1)
             cells = rows.setdefault(r, {})
+            pos = 0
             for c in row.iterfind("m:c", _NS):
-                pos = _column_index(c.get("r", ""))
+                pos = _column_index(c.get("r", "")) or pos + 1
                 if not 1 <= pos <= WIDTH:
                     continue
                 kind = c.get("t", "n")
@@ -125,8 +134,16 @@ def decode_workbook(source_file: str, content: bytes) -> list[tuple]:
                 elif kind in ("str", "e"):
                     cells[pos] = v.text
                 else:
-                    cells[pos] = _number_text(v.text, int(c.get("s", "0")) in dates, epoch)
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, IndexError, StopIteration):
+                    cells[pos] = _number_text(v.text, int(c.get("s", "0")) in dates, date1904)
+        return rows
+    except Exception:  # whatever a damaged file breaks must not stop the others
+        return None
+
+
+def decode_workbook(source_file: str, content: bytes) -> list[tuple]:
+    """Long-form rows of one workbook's active sheet, or one error row."""
+    rows = sheet_cells(content)
+    if rows is None:
         return [(source_file, None, None, None, None, "unreadable")]
     header = rows.pop(1, {})
     names = [header.get(p) for p in range(1, WIDTH + 1)]
@@ -167,3 +184,30 @@ def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.{xlsx,xls
         .select("path", "content")
     )
     return files.mapInArrow(_decode_batches, LONG_SCHEMA)
+
+
+def decode_rows(workbooks: DataFrame) -> DataFrame:
+    """One row per sheet row with a value, from a table of ``workbook_id`` and ``content``.
+
+    A file that cannot be read gives one row with only its id and the error.
+    """
+    cells = [f"cell_{letter}" for letter in "abcdefghi"]
+    names = ["workbook_id", "row_no", *cells, "error"]
+    types = [pa.int64(), pa.int32(), *[pa.string()] * (len(cells) + 1)]
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for workbook_id, content in zip(batch.column(0), batch.column(1)):
+                found = sheet_cells(content.as_py())
+                if found is None:
+                    rows = [(workbook_id.as_py(), None, *[None] * len(cells), "unreadable")]
+                else:
+                    rows = [
+                        (workbook_id.as_py(), r, *[found[r].get(p) for p in range(1, WIDTH + 1)], None)
+                        for r in sorted(found) if any(v is not None for v in found[r].values())
+                    ]
+                columns = zip(*rows) if rows else [[] for _ in names]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+    schema = "workbook_id bigint, row_no int, " + ", ".join(f"{c} string" for c in [*cells, "error"])
+    return workbooks.select("workbook_id", "content").mapInArrow(decode, schema)

@@ -32,6 +32,7 @@ from doctally.layout import MERGE_KEY, MERGED_COLUMNS
 from doctally.operators.merge import is_complete, ledger_only
 from doctally.plans import stats
 from doctally.sinks import LedgerStore
+from doctally.sinks.ledger_store import MONTH
 from doctally.sources import normalize_ledger_rows
 from doctally.sources.uploads import normalize_batch_cells, upload_layout
 
@@ -91,18 +92,24 @@ class LedgerStream:
         target = batch_id + 1
         if self.store.is_finished(target, "deltas") and self._counts_finished(target):
             return
-        previous = self.state(batch_id)
+        previous = self.store.read(batch_id)
+        self._log_rejected(uploads, target)
         usable = uploads.where(upload_layout() == F.lit("list")).select(
             "source_file", F.col("uploaded_at").alias("_up_at"), F.col("upload_id").alias("_up_id")
         )
-        sheet_rows = self.spark.read.parquet(self.sheet_rows_path)
-        rows = sheet_rows.join(usable.select("source_file").distinct(), "source_file", "left_semi")
+        # A micro-batch holds a few uploads; their paths reach the scan as a filter.
+        paths = [r[0] for r in usable.select("source_file").distinct().collect()]
+        rows = self.spark.read.parquet(self.sheet_rows_path).where(F.col("source_file").isin(paths))
         batch = normalize_batch_cells(rows).where(is_complete()).join(usable, "source_file")
         batch = batch.withColumns({"origin": F.lit("batch"), "ledger_row": F.lit(None).cast("bigint"), "_p": F.lit(0)})
         month = F.date_format("received_date", "yyyy-MM")
-        touched_months = batch.select(month.alias("_m")).distinct()
-        in_touched = previous.join(touched_months, month.eqNullSafe(F.col("_m")), "left_semi")
-        carried = in_touched.withColumns({
+        # One text for each month; they select the partitions to read.
+        months = [r[0] for r in batch.select(month).distinct().collect()]
+        in_months = F.col(MONTH).isin([m for m in months if m is not None])
+        if None in months:
+            in_months = in_months | F.col(MONTH).isNull()
+        previous = previous.where(in_months)
+        carried = previous.withColumns({
             "_p": F.lit(1), "_up_at": F.lit(None).cast("timestamp"), "_up_id": F.lit(None).cast("bigint"),
         })
         order = [
@@ -120,7 +127,7 @@ class LedgerStream:
         touched = batch.select(*MERGE_KEY).distinct()
         key_match = [previous[k].eqNullSafe(touched[k]) for k in MERGE_KEY]
         old = previous.join(touched, key_match, "left_semi")
-        written = self.state(target)
+        written = self.store.read(target).where(in_months)
         key_match_new = [written[k].eqNullSafe(touched[k]) for k in MERGE_KEY]
         new = written.join(touched, key_match_new, "left_semi")
         delta = _counts(new).unionByName(_counts(old).withColumn("doc_count", -F.col("doc_count")))
@@ -131,7 +138,18 @@ class LedgerStream:
             *COUNT_KEYS, F.col("doc_count").cast("bigint")
         ).write.mode("overwrite").parquet(self.counts_path(target))
         if self.compact_every and target % self.compact_every == 0:
-            self.store.compact(target)
+            self.store.compact(target, stats.ledger_sort_keys(self.store.read(target)))
+
+    def _log_rejected(self, uploads: DataFrame, version: int) -> None:
+        """Keep the uploads that version ``version`` leaves out, with the reason, beside it."""
+        layout = upload_layout()
+        paths = [r[0] for r in uploads.where(layout == F.lit("list")).select("source_file").distinct().collect()]
+        rows = self.spark.read.parquet(self.sheet_rows_path).where(F.col("source_file").isin(paths))
+        with_rows = rows.select("source_file", F.lit(True).alias("_rows")).distinct()
+        listed = uploads.join(with_rows, "source_file", "left").withColumn("reason", layout)
+        reason = F.when(F.col("reason") == F.lit("list"), F.lit("empty")).otherwise(F.col("reason"))
+        rejected = listed.where((F.col("reason") != F.lit("list")) | F.col("_rows").isNull())
+        self.store.write_log(version, "quarantine", rejected.select("upload_id", "source_file", "uploaded_at", reason.alias("reason")))
 
     # The query --------------------------------------------------------------
     def start(self, landing_dir: str, checkpoint: str, upload_schema, files_per_batch: int = 1, available_now: bool = True):

@@ -10,9 +10,9 @@ LEDGER_SCHEMA = (
     "department string, doctor string, remarks string, request_date string, memo string"
 )
 
-R1 = ("2025/01/10", "123456", "診断書", "担当A", "内科", "医師A", None, "2025/01/10", None)
-R2 = ("2025/01/10", "234567", "意見書", "担当B", "外科", "医師B", None, "2025/01/10", None)
-R3 = ("2025/01/10", "345678", "証明書", "担当C", "小児科", "医師C", None, "2025/01/10", None)
+R1 = ("2024/11/03", "7041", "入院証明", "佐久間", "眼科", "長谷部", "窓口渡し", "2024/11/05", None)
+R2 = ("2024/11/04", "88", "就労可否意見", "石動", "整形外科", None, None, "2024/11/04", "3,300")
+R3 = ("2024/12/27", "T-552", "障害年金用紙", "佐久間", "神経内科", "陣内", "", "2025/01/06", "")
 
 
 def sheet(spark, *rows, source_file="lists/a.xlsm", start=2):

@@ -28,9 +28,9 @@ def one_column(spark, values, expr):
 
 
 def test_normalize_date_text(spark):
-    values = ["2023-05-15", "2023-05-15 10:30:00", "2023/05/15", "2023.05.15", "", None, "2023-5-1", "a-b-c", "2023-05",
+    values = ["2024-08-19", "2024-08-19 10:30:00", "2024/08/19", "2023.05.15", "", None, "2023-5-1", "a-b-c", "2023-05",
               "   ", "a-b-c-d"]
-    expected = ["2023/05/15", "2023/05/15", "2023/05/15", "2023.05.15", "", None, "2023/5/1", "a/b/c", "2023-05",
+    expected = ["2024/08/19", "2024/08/19", "2024/08/19", "2023.05.15", "", None, "2023/5/1", "a/b/c", "2023-05",
                 "", "a-b-c-d"]
     assert one_column(spark, values, normalize_date_text) == expected
 
@@ -103,11 +103,11 @@ def test_roster_array_and_strip(spark):
 
 
 def test_date_labels(spark):
-    df = spark.createDataFrame([(v,) for v in ["2023/05/15", "2023-5-1", "不明", None, "  ", "2024/13/01"]], "v string")
+    df = spark.createDataFrame([(v,) for v in ["2024/08/19", "2023-5-1", "不明", None, "  ", "2024/13/01"]], "v string")
     f, d = date_labels(F.col("v"))
     got = [tuple(r) for r in df.select(f, d).collect()]
     assert got == [
-        ("20230515", "2023年05月15日"), ("20230501", "2023年05月01日"), ("不明", "不明"), ("", ""), ("", ""),
+        ("20240819", "2024年08月19日"), ("20230501", "2023年05月01日"), ("不明", "不明"), ("", ""), ("", ""),
         ("20241301", "2024/13/01"),
     ]
 
@@ -122,5 +122,5 @@ def test_safe_date_and_standardize(spark):
     from doctally.operators.cells import standardize
 
     assert one_column(spark, ["2023-5-1", "2023/05/01", None], safe_date) == [dt.date(2023, 5, 1), None, None]
-    df = spark.createDataFrame([(1, "X", True), (None, None, False), (3, "Z", None)], "A bigint, B string, C boolean")
-    assert [tuple(r) for r in standardize(df).collect()] == [("1", "X", "true"), ("", "", "false"), ("3", "Z", "")]
+    df = spark.createDataFrame([(None, "眼科", True), (42, None, None)], "n bigint, name string, done boolean")
+    assert [tuple(r) for r in standardize(df).collect()] == [("", "眼科", "true"), ("42", "", "")]

@@ -9,6 +9,7 @@ from doctally.layout import MERGED_COLUMNS
 from doctally.plans import history, inputs, jobs, merge
 from doctally.sinks import LedgerStore
 from tests.frames import data_dir, normalize_rows
+from tests.small_tables import write_tables
 
 
 def rows_of(df, cols=MERGED_COLUMNS):
@@ -134,3 +135,37 @@ def test_period_read_prunes_month_partitions(spark, scratch):
     assert "PartitionFilters: [isnotnull(received_month" in plan
     expected = store.read().where(F.col("received_date").between(start, end)).count()
     assert period.count() == expected
+
+
+def test_uploads_build_on_each_other(spark, scratch):
+    base, root = write_tables(spark, os.path.join(scratch, "tables")), os.path.join(scratch, "ledger")
+    jobs.run_single_upload(spark, base, 1, root)
+    run = jobs.run_single_upload(spark, base, 2, root)
+    ledger = LedgerStore(spark, root).read()
+    assert run.version == 2 and run.counts["stored_rows"] == 2
+    assert {(r.patient_id, r.staff) for r in ledger.collect()} == {("5", "佐久間"), ("7", "佐久間"), ("8", "石動")}
+    assert jobs.run_dedup_ledger(spark, base, root) == 3
+    assert LedgerStore(spark, root).read().count() == 3
+
+
+def test_full_versions_are_numbered_after_deltas(spark, scratch):
+    base, store = write_tables(spark, os.path.join(scratch, "tables")), LedgerStore(spark, os.path.join(scratch, "ledger"))
+    rows = merge.merge_ledger(spark, base)
+    store.write(rows, version=0)
+    store.write_delta(rows.where("patient_id = '5'"), None, 1)
+    assert store.write(rows.where("patient_id = '7'")) == 2
+    assert [r.patient_id for r in store.read().collect()] == ["7"]
+
+
+def test_a_period_without_documents_is_reported_as_zeros(spark, scratch):
+    base = write_tables(spark, os.path.join(scratch, "tables"))
+    quiet = inputs.report_requests(spark, base).withColumns({"start_date": F.lit("2031-01-01"), "end_date": F.lit("2031-01-31")})
+    other = os.path.join(scratch, "other")
+    quiet.write.parquet(f"{other}/report_requests.parquet")
+    for name in ("sheet_files", "sheet_rows", "ledger_rows"):
+        spark.read.parquet(f"{base}/{name}.parquet").write.parquet(f"{other}/{name}.parquet")
+    out = os.path.join(scratch, "reports")
+    jobs.run_merge_then_report(spark, other, os.path.join(scratch, "ledger"), out)
+    assert {r.doc_count for r in spark.read.parquet(out).collect()} == {0}
+    jobs.run_reports(spark, base, os.path.join(scratch, "more"), store_root=os.path.join(scratch, "ledger"))
+    assert spark.read.parquet(os.path.join(scratch, "more")).agg(F.max("doc_count")).first()[0] == 4

@@ -32,30 +32,30 @@ def test_blank_fields_dropped_before_dedup(spark):
     out = merged(spark, sheet(spark, no_request, R2, R3, R1, no_staff, R3))
     assert out.count() == 3
     # The complete copy of R1 survives although an incomplete one comes first.
-    r1 = out.where(F.col("patient_id") == "123456").first()
+    r1 = out.where(F.col("patient_id") == "7041").first()
     assert r1.row_no == 5 and r1.request_date is not None
 
 
 def test_batch_staff_replaces_stored_staff(spark):
-    changed = R1[:3] + ("担当Z",) + R1[4:]
+    changed = R1[:3] + ("鳥居",) + R1[4:]
     out = merged(spark, sheet(spark, changed), stored(spark, R1)).collect()
-    assert len(out) == 1 and out[0].staff == "担当Z" and out[0].origin == "batch"
+    assert len(out) == 1 and out[0].staff == "鳥居" and out[0].origin == "batch"
 
 
 def test_hyphen_date_falls_together_with_slash_date(spark):
-    hyphen = ("2025-01-10",) + R1[1:]
+    hyphen = ("2024-11-03",) + R1[1:]
     assert merged(spark, sheet(spark, hyphen), stored(spark, R1)).count() == 1
 
 
 def test_padded_and_fullwidth_ids_are_one_patient(spark):
-    padded = R1[:1] + ("０１２３４５６",) + R1[2:]
+    padded = R1[:1] + ("０７０４１",) + R1[2:]
     assert merged(spark, sheet(spark, padded), stored(spark, R1)).count() == 1
 
 
 def test_stored_incomplete_rows_are_purged(spark):
     incomplete = R2[:3] + (None,) + R2[4:]
     out = merged(spark, sheet(spark, R1), stored(spark, incomplete))
-    assert [r.patient_id for r in out.collect()] == ["123456"]
+    assert [r.patient_id for r in out.collect()] == ["7041"]
 
 
 def test_whitespace_staff_is_a_value(spark):
@@ -64,10 +64,10 @@ def test_whitespace_staff_is_a_value(spark):
 
 
 def test_lowest_file_and_row_survive(spark):
-    a = sheet(spark, R1[:3] + ("担当X",) + R1[4:], source_file="lists/b.xlsm", start=2)
-    b = sheet(spark, R1[:3] + ("担当Y",) + R1[4:], source_file="lists/a.xlsm", start=9)
+    a = sheet(spark, R1[:3] + ("甲斐",) + R1[4:], source_file="lists/b.xlsm", start=2)
+    b = sheet(spark, R1[:3] + ("乙部",) + R1[4:], source_file="lists/a.xlsm", start=9)
     out = merged(spark, a.unionByName(b)).collect()
-    assert [(r.source_file, r.row_no, r.staff) for r in out] == [("lists/a.xlsm", 9, "担当Y")]
+    assert [(r.source_file, r.row_no, r.staff) for r in out] == [("lists/a.xlsm", 9, "乙部")]
 
 
 def test_merging_twice_changes_nothing(spark):

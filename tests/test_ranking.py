@@ -51,18 +51,15 @@ def test_ledger_sort_order(spark):
 
     from doctally.plans.stats import ledger_sort_keys
 
-    rows = [
-        (dt.date(2023, 5, 15), None, "内科", "102"),
-        (dt.date(2023, 5, 10), None, "外科", "101"),
-        (dt.date(2023, 5, 15), None, "内科", "103"),
-        (dt.date(2023, 5, 15), None, "内科", "20"),
-        (dt.date(2023, 5, 15), None, "内科", "T-1"),
-        (dt.date(2023, 5, 15), None, "内科", None),
-        (dt.date(2023, 5, 15), None, "内科", "0"),
-        (None, "不明", "内科", "5"),
-    ]
+    long = "9" * 40
+    day = dt.date(2024, 2, 29)
+    ids = ["T-1", "31", long, "-" + long, None, "4", "-12", "0", "-7", "1" + "0" * 40, "A"]
+    rows = [(day, None, "眼科", i) for i in ids] + [(dt.date(2024, 2, 1), None, "整形外科", "9"), (None, "不明", "眼科", "5")]
     df = spark.createDataFrame(rows, "received_date date, received_raw string, department string, patient_id string")
     ranked = global_rank(df, ledger_sort_keys(df), "rk", partitions=3).collect()
     got = sorted(((r.rk, r.patient_id) for r in ranked), key=lambda t: (t[0], t[1] or ""))
-    # Null dates first; then 10 May; on 15 May the null ID ties with 0, then numbers by value, then text.
-    assert got == [(1, "5"), (2, "101"), (3, None), (3, "0"), (5, "20"), (6, "102"), (7, "103"), (8, "T-1")]
+    # A null date comes first, a null ID ties with 0, and text IDs follow all numbers.
+    assert got == [
+        (1, "5"), (2, "9"), (3, "-" + long), (4, "-12"), (5, "-7"), (6, None), (6, "0"), (8, "4"), (9, "31"),
+        (10, long), (11, "1" + "0" * 40), (12, "A"), (13, "T-1"),
+    ]

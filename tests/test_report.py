@@ -89,11 +89,11 @@ def test_observed_period_and_labels(spark):
     from doctally.layout import NO_DATA_RANGE, NO_DATE_LABEL, TITLE_PREFIX
     from doctally.plans.workload import period_labels_of, period_stats_of
 
-    days = [dt.date(2023, 5, 1), dt.date(2023, 5, 15), dt.date(2023, 5, 30)]
+    days = [dt.date(2024, 9, 2), dt.date(2024, 9, 17), dt.date(2024, 10, 8)]
     rows = spark.createDataFrame([(d, "A", "X") for d in days], "received_date date, staff string, department string")
     reqs = requests_df(
         spark,
-        (1, "2023-05-10", "2023-05-20", "A", "X"),
+        (1, "2024-09-10", "2024-09-20", "A", "X"),
         (2, None, None, "A", "X"),
         (3, "2030-01-01", "2030-01-31", "A", "X"),
     )
@@ -102,8 +102,8 @@ def test_observed_period_and_labels(spark):
     assert (stats[2].period_rows, stats[2].first_day, stats[2].last_day) == (3, days[0], days[2])
     assert (stats[3].period_rows, stats[3].first_day) == (0, None)
     labels = {r.request_id: r for r in period_labels_of(period_stats_of(rows, reqs)).collect()}
-    assert labels[2].range_label == "20230501-20230530"
-    assert labels[2].title == f"{TITLE_PREFIX} 2023年05月01日-2023年05月30日"
-    assert labels[2].file_stem == f"{TITLE_PREFIX}20230501-20230530"
+    assert labels[2].range_label == "20240902-20241008"
+    assert labels[2].title == f"{TITLE_PREFIX} 2024年09月02日-2024年10月08日"
+    assert labels[2].file_stem == f"{TITLE_PREFIX}20240902-20241008"
     assert labels[3].range_label == NO_DATA_RANGE
     assert labels[3].title == f"{TITLE_PREFIX} {NO_DATE_LABEL}-{NO_DATE_LABEL}"

@@ -3,6 +3,7 @@
 import os
 import zipfile
 
+from doctally.layout import LIST_LAYOUT
 from doctally.sources.workbook import decode_workbook, read_workbooks
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -40,7 +41,7 @@ def workbook(path, rows, shared, active=0, date1904=False, extra_sheet=False):
         z.writestr("xl/styles.xml", styles)
 
 
-HEADERS = ["預り日", "患者ID", "文書名", "担当者名", "診療科", "医師名", "備考", "医師依頼日", "メモ"]
+HEADERS = list(LIST_LAYOUT)
 SHARED = [f"<si><t>{h}</t></si>" for h in HEADERS] + [
     "<si><t>診断書</t></si>",
     # A name with a phonetic guide, which is not part of the value.
@@ -60,7 +61,7 @@ def test_decode_cells(tmp_path):
     ]), (4, [cell("B4", "1.5")])]
     workbook(path, rows, SHARED)
     out = {(r[1], r[2]): (r[3], r[4]) for r in decode_workbook("a.xlsx", open(path, "rb").read())}
-    assert out[(2, 1)] == ("預り日", "2025-01-10 00:00:00")
+    assert out[(2, 1)] == ("預り日", "2025/01/10")
     assert out[(2, 2)] == ("患者ID", "123456")
     assert out[(2, 3)] == ("文書名", "診断書")
     assert out[(2, 4)] == ("担当者名", "担当A")
@@ -75,7 +76,7 @@ def test_1904_epoch_and_active_sheet(tmp_path):
     path = os.path.join(tmp_path, "b.xlsm")
     workbook(path, [header_row(), (2, [cell("A2", 0, style=1)])], SHARED, date1904=True, extra_sheet=True)
     out = decode_workbook("b.xlsm", open(path, "rb").read())
-    assert [r[4] for r in out if r[2] == 1] == ["1904-01-01 00:00:00"]
+    assert [r[4] for r in out if r[2] == 1] == ["1904/01/01"]
 
 
 def test_bad_files_give_error_rows_in_parallel(spark, tmp_path):
