@@ -33,6 +33,8 @@ class Encoder:
         self._starts_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self._starts_word[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
         self._known: dict[str, bytes] = {}
+        #: The same for words at the start of a text, without a space.
+        self._first: dict[str, bytes] = {"": b""}
         #: Known words that are empty or begin with white space.
         self._spaced: set[str] = set()
 
@@ -48,7 +50,8 @@ class Encoder:
         """
         self._spaced.update(w for w in words if not w or w[0].isspace())
         alone = [w for w in words if not w or w[0].isspace() or w[-1].isspace()]
-        self._known.update(zip(alone, self._encode([f" {w}" for w in alone])))
+        if alone:
+            self._known.update(zip(alone, self._encode([f" {w}" for w in alone])))
         rest = list(words.difference(alone))
         if rest:
             ids = self._encode([" " + " ".join(rest)])[0]
@@ -66,13 +69,16 @@ class Encoder:
         if len(self._known) + len(new) > _REMEMBERED:
             self._known.clear()
             self._spaced.clear()
+            self._first = {"": b""}
             new = distinct
         if new:
             self._learn(new)
         if not distinct.isdisjoint(self._spaced) and _RUN.search(text):
             return np.frombuffer(self._encode([text])[0], dtype=np.uint32)
         ids = b"".join(map(self._known.__getitem__, words))
-        return np.frombuffer((self._encode([first])[0] if first else b"") + ids, dtype=np.uint32)
+        if first not in self._first:
+            self._first[first] = self._encode([first])[0]
+        return np.frombuffer(self._first[first] + ids, dtype=np.uint32)
 
 
 @functools.lru_cache(maxsize=2)
