@@ -27,6 +27,9 @@ REPORT_ROLES = (
 # Label of the total row and of the total column ("total").
 TOTAL_LABEL = "合計"
 
+# Header of the staff column of a report sheet ("name").
+NAME_LABEL = "氏名"
+
 # Report title prefix ("number of medical documents prepared").
 TITLE_PREFIX = "医療文書作成件数"
 

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from doctally.layout import TOTAL_LABEL
+from doctally.layout import NAME_LABEL, TOTAL_LABEL
 
 REPORT_COLUMNS = ("row_pos", "staff", "col_pos", "department", "doc_count")
 
@@ -109,7 +109,7 @@ def report_matrix(pairs: DataFrame, rosters: DataFrame, keys: Sequence[str]) ->
     return found.select(*keys, "row_pos", "staff", "col_pos", "department", doc_count.cast("bigint").alias("doc_count"))
 
 
-def pivot_report(report: DataFrame, departments: Sequence[str], label: str = "氏名") -> DataFrame:
+def pivot_report(report: DataFrame, departments: Sequence[str], label: str = NAME_LABEL) -> DataFrame:
     """Wide form of one period's long report: one row per staff position, one column per department.
 
     ``departments`` are the period's department items in roster order (small,

@@ -26,7 +26,7 @@ from doctally.operators.merge import (
 )
 from doctally.plans import history, inputs, stats, workload
 from doctally.plans.requests import checked_requests
-from doctally.sinks import LedgerStore, write_reports
+from doctally.sinks import LedgerStore, write_report_sheets, write_reports
 from doctally.session import stable
 from doctally.sources import classify_uploads
 
@@ -126,6 +126,9 @@ def run_reports(
 ) -> DataFrame:
     """Write the workload report of each accepted request under its observed-period name.
 
+    The long form goes to ``out_dir``, and CSV sheets for people go to a folder
+    of the same name that ends in ``-sheets``.
+
     ``rows`` are report rows (received_date, staff, department).  Without them the
     newest version under ``store_root`` is reported, or else ``ledger_rows``.  Returns every request with its
     status and, for accepted ones, the report name; rejected requests are
@@ -148,6 +151,8 @@ def run_reports(
     report = workload.report_for_rows(rows, requests)
     labels = workload.period_labels_of(workload.period_stats_of(rows, requests))
     names = write_reports(report, labels, out_dir)
+    written = spark.read.parquet(out_dir).join(names, ["request_id", "report_name"], "left_semi")
+    write_report_sheets(written, labels, f"{out_dir.rstrip('/')}-sheets")
     status = checked_requests(requests).select("request_id", "status")
     return status.join(names, "request_id", "left")
 

@@ -1,5 +1,7 @@
 """Jobs that write state: versions, backups, logs, rejections and report files."""
 
+import csv
+import glob
 import os
 
 import pytest
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from doctally.layout import MERGED_COLUMNS
 from doctally.plans import history, inputs, jobs, merge
-from doctally.sinks import LedgerStore
+from doctally.sinks import LedgerStore, write_report_sheets
 from tests.frames import data_dir, normalize_rows
 from tests.small_tables import write_tables
 
@@ -100,7 +102,28 @@ def test_reports_are_named_by_observed_period_and_replaced(spark, scratch):
     assert {r.report_name for r in written.select("report_name").distinct().collect()} == {r.report_name for r in accepted}
     n = written.count()
     jobs.run_reports(spark, base, out)
-    assert spark.read.parquet(out).count() == n
+    again = spark.read.parquet(out)
+    assert again.count() == n
+    sheets = spark.read.text(f"{out}-sheets").select("request_id").distinct()
+    # A request without departments has a name but no cells, and so no sheet.
+    assert {r.request_id for r in sheets.collect()} == {r.request_id for r in again.select("request_id").distinct().collect()}
+
+
+def test_report_sheets_stand_in_roster_order(spark, scratch):
+    cells = [("Sato", 1, "surgery", 1, 2), ("Sato", 1, "eye \"B\"", 2, 0), ("Sato", 1, "合計", 3, 2),
+             ("合計", 2, "surgery", 1, 5), ("合計", 2, "eye \"B\"", 2, 1), ("合計", 2, "合計", 3, 4)]
+    report = spark.createDataFrame(
+        [(7, *c) for c in reversed(cells)], "request_id int, staff string, row_pos int, department string, col_pos int, doc_count long"
+    )
+    labels = spark.createDataFrame([(7, "Counts June", "june")], "request_id int, title string, file_stem string")
+    out = os.path.join(scratch, "sheets")
+    for _ in range(2):
+        write_report_sheets(report, labels, out)
+    (sheet,) = glob.glob(f"{out}/report_name=june/request_id=7/part-*")
+    with open(sheet, encoding="utf-8") as lines:
+        assert list(csv.reader(lines)) == [
+            ["Counts June"], ["氏名", "surgery", 'eye "B"', "合計"], ["Sato", "2", "0", "2"], ["合計", "5", "1", "4"]
+        ]
 
 
 def test_report_of_empty_ledger_fails(spark, scratch):
