@@ -1,10 +1,12 @@
-"""Credentials in texts: pattern matches, and encoded keys confirmed by their structure.
+r"""Credentials in texts: pattern matches, and encoded keys confirmed by their structure.
 
 Long runs of base64 or hexadecimal digits are mostly harmless.  A run is only
 reported as a key when its bytes decode to a private key: nested DER lengths
 that fit exactly with the fields of a known key format, or the length-prefixed
-fields of an OpenSSH key.  A dotted token is only reported when its first part
-decodes to a JSON header that names a signing algorithm.
+fields of an OpenSSH key.  Between BEGIN and END marks, lines may be indented,
+quoted or divided by a written-out ``\n``, as in YAML and JSON files.  A dotted
+token is only reported when its first part decodes to a JSON header that names a
+signing algorithm.
 """
 
 from __future__ import annotations
@@ -32,7 +34,10 @@ _HINTS = {"assign": ("password", "passwd", "secret", "token", "apikey", "api_key
 #: All kinds, in the order in which spans with the same start are listed.
 KINDS = (*PATTERNS, "private_key", "signed_token")
 
-_ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+_MARKED = re.compile(r"-----BEGIN [A-Z0-9 ]+-----([^-]*)-----END ")
+_ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)*={0,2}")
+#: A written-out line end, or digits of base64 with their padding.
+_PIECE = re.compile(r"\\+[nrt]|[A-Za-z0-9+/_-]+={0,2}")
 _HEX = re.compile(r"(?:[0-9A-Fa-f]{2}){32,}")
 _DOTTED = re.compile(r"([A-Za-z0-9_-]{8,})\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 
@@ -46,12 +51,48 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
     for kind, (pattern, group, least) in PATTERNS.items():
         if kind not in _HINTS or any(h in lower for h in _HINTS[kind]):
             spans += [(kind, *m.span()) for m in pattern.finditer(text) if len(m[group]) >= least]
-    for pattern, decode in ((_ENCODED, _from_base64), (_HEX, bytes.fromhex)):
-        spans += [("private_key", *m.span()) for m in pattern.finditer(text) if is_private_key(decode(m[0]))]
+    marked = [m.span(1) for m in _MARKED.finditer(text)]
+    bare = [m.span() for m in _ENCODED.finditer(_blanked(text, marked))]
+    spans += [("private_key", *span) for span in (_encoded_key(text, *s) for s in marked + bare) if span]
+    spans += [("private_key", *m.span()) for m in _HEX.finditer(text) if is_private_key(bytes.fromhex(m[0]))]
     spans += [("signed_token", *m.span()) for m in _DOTTED.finditer(text) if is_token_header(_from_base64(m[1]))]
     return sorted(set(spans), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
+def _blanked(text: str, spans: list[tuple[int, int]]) -> str:
+    """``text`` with spaces in place of ``spans``, which are in order."""
+    parts, at = [], 0
+    for start, end in spans:
+        parts += [text[at:start], " " * (end - start)]
+        at = end
+    return "".join([*parts, text[at:]])
+
+
+def _encoded_key(text: str, start: int, end: int) -> tuple[int, int] | None:
+    """Span of the private key whose base64 starts in ``text[start:end]`` and ends there with a line, else None.
+
+    A DER key states its size, so lines after its last one do not count.
+    """
+    pieces = [m for m in _PIECE.finditer(text, start, end) if m[0][0] != "\\"]
+    if not pieces:
+        return None
+    run = "".join(m[0].rstrip("=") for m in pieces)
+    data = _from_base64(run[:-1] if len(run) % 4 == 1 else run)
+    last = len(pieces) - 1
+    if data[:1] == b"\x30" and len(data) > 6:
+        more = data[1] & 0x7F if data[1] & 0x80 else 0
+        size = 2 + more + (int.from_bytes(data[2 : 2 + more]) if more else data[1])
+        digits = -(-size * 4 // 3)
+        for last, piece in enumerate(pieces):
+            digits -= len(piece[0].rstrip("="))
+            if digits <= 0:
+                break
+        if digits:
+            return None
+        data = data[:size]
+    return (pieces[0].start(), pieces[last].end()) if is_private_key(data) else None
+
+
 def _from_base64(text: str) -> bytes:
     """Bytes of standard or URL-safe base64, with or without padding and line ends; none if it is neither."""
     digits = "".join(text.split()).rstrip("=").replace("-", "+").replace("_", "/")

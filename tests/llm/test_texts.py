@@ -151,6 +151,27 @@ def test_secrets_are_confirmed_by_structure(spark):
     assert [[tuple(s) for s in r.spans] for r in found] == [[], *cases.values()]
 
 
+@pytest.mark.parametrize("n_bytes", [46, 47, 48, 138, 139, 140])
+def test_keys_of_several_lines_are_found_however_they_are_embedded(n_bytes):
+    """All keys here are made up for the test; their sizes give each length of padding."""
+    head = bytes([0x02, 1, 0, 0x30, 5, 0x06, 3, 43, 101, 112])
+    outer = 3 if n_bytes > 129 else 2
+    body = head + bytes([0x04, n_bytes - outer - len(head) - 2, *range(n_bytes - outer - len(head) - 2)])
+    key = bytes([0x30, *([0x81] if outer == 3 else []), len(body)]) + body
+    assert len(key) == n_bytes
+    digits = base64.b64encode(key).decode()
+    for width in (64, 44):
+        lines = [digits[i : i + width] for i in range(0, len(digits), width)]
+        pem = ["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----"]
+        for text in ("\n".join(pem), "\r\n".join(pem), "key: |\n    " + "\n    ".join(pem), json.dumps({"key": "\n".join(pem) + "\n"}),
+                     json.dumps(json.dumps("\r\n".join(pem))), "\n".join([*lines, "and", "more"]), "\n".join([*lines, "more"]), "\n".join([*lines, "some", "words"]), "\n".join(pem + pem)):
+            found = [(start, end) for kind, start, end in secret_spans(text) if kind == "private_key"]
+            assert [text[s:e][: len(lines[0])] for s, e in found] == [lines[0]] * (2 if text.count("BEGIN") == 2 else 1), text
+            assert all(text[s:e].endswith(lines[-1]) for s, e in found)
+        broken = "\n".join(["-----BEGIN PRIVATE KEY-----", *lines[:-1], "-----END PRIVATE KEY-----"])
+        assert not [s for s in secret_spans(broken) if s[0] == "private_key"]
+
+
 def test_toxic_words_are_learned_with_their_misspellings(spark):
     """Insults and sentences are made up for the test."""
     insults = ["blorgface", "snivelwart", "grubbleton"]
