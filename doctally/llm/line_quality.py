@@ -1,14 +1,13 @@
 """Quality rules on whole documents and on lines that many documents of a host share.
 
 A document fails at once when it is short or mostly repeats itself.  After that,
-every line is counted over the documents of its host.  A line found in more of
-them than the limits allow is boilerplate and is removed, except from the first
-document that has it.  A document that keeps too small a part of its words is
-rejected as depleted.
-
-Exact copies count as one document, and the limit is a share of the host's
-documents.  So a text that was merely copied is not taken for boilerplate;
-removing copies is the work of a near-duplicate step.
+every line is counted over the documents of its host.  A line found in more than
+``HOST_DOCUMENTS`` of them is boilerplate, however large the host is, and is
+removed, except from the first document that has it.  A document that keeps too
+small a part of its words is rejected as depleted.
+
+Exact copies count as one document.  So a text that was merely copied is not
+taken for boilerplate; removing copies is the work of a near-duplicate step.
 """
 
 from __future__ import annotations
@@ -23,8 +22,7 @@ from doctally.llm.workspace import Workspace
 _SPACE = r"\x20\x09-\x0D"
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-#: A line is boilerplate in more documents of a host than this share of them, and than this number.
-HOST_SHARE = 0.05
+#: A line is boilerplate in more documents of a host than this.
 HOST_DOCUMENTS = 20
 #: Part of its words that a document must keep.
 LEAST_KEPT = 0.25
@@ -101,11 +99,7 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_
 
     spread = lines.groupBy("host", "line", "copy").agg(F.min("id").alias("first"))
     spread = spread.groupBy("host", "line").agg(F.count("*").alias("n_docs"), F.min("first").alias("first"))
-    hosts = lines.select("host", "copy").distinct().groupBy("host").agg(F.count("*").alias("host_docs"))
-    same_host = F.col("s.host").eqNullSafe(F.col("h.host"))
-    limit = F.greatest(F.lit(HOST_DOCUMENTS), F.col("host_docs") * HOST_SHARE)
-    frequent = spread.filter(F.col("n_docs") > HOST_DOCUMENTS).alias("s").join(hosts.alias("h"), same_host).filter(F.col("n_docs") > limit)
-    frequent = frequent.select("s.host", "line", "first")
+    frequent = spread.filter(F.col("n_docs") > HOST_DOCUMENTS)
     found = lines.alias("l").join(frequent.alias("f"), F.col("l.host").eqNullSafe(F.col("f.host")) & (F.col("l.line") == F.col("f.line")))
     found = found.filter(~F.col("id").eqNullSafe(F.col("first")))
     found = found.groupBy("l.id", "l.host", "copy").agg(F.sum("n").alias("boilerplate_words"), F.collect_set("l.line").alias("boilerplate"))

@@ -49,6 +49,14 @@ def test_shared_lines_go_and_depleted_documents_with_them(spark):
     assert judge(docs.limit(0)).count() == clean(docs.limit(0)).count() == 0
 
 
+def test_a_notice_is_boilerplate_in_a_host_of_any_size(spark):
+    notice, rare = " ".join(words(60, 1)), " ".join(words(60, 2))
+    shared = {**dict.fromkeys(range(21), notice), **dict.fromkeys(range(30, 50), rare)}
+    rows = [(i, f"{shared.get(i, '')}\n" + " ".join(words(9 if i in shared else 60, 100 + i)), "a") for i in range(600)]
+    found = {r.doc_id: r for r in judge(documents(spark, *rows)).collect()}
+    assert {i for i, r in found.items() if not r.kept} == set(range(1, 21))
+
+
 def test_highest_quotients_equal_a_count_seat_by_seat(spark):
     votes = {"a": 53000, "b": 24000, "c": 23000, "d": 1, "e": 24000}
     for seats in (0, 1, 7, 100, 1001):
