@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
@@ -12,11 +13,14 @@ from doctally.llm.archive import read_archive, write_archive
 from doctally.llm.fuzzy_lines import repeated_lines
 from doctally.llm.line_quality import judge
 from doctally.llm.mixing import plan_mix
+from doctally.llm.neighbour_graph import linked_vectors
 from doctally.llm.secrets import PATTERNS, secrets_column
 from doctally.llm.shingle_join import similar_components
+from doctally.llm.source_divergence import source_divergence
 from doctally.llm.suffix_match import match_column, words_hit
 from doctally.llm.token_shards import read_documents, write_shards
 from doctally.llm.toxicity import fit, score_column
+from doctally.llm.vector_codes import compress
 from doctally.llm.workspace import Workspace
 from doctally.sources import read_table
 
@@ -122,3 +126,21 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the lines that repeat, exactly or nearly, a line of an earlier place."""
     return repeated_lines(read_table(spark, sf_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many near duplicates every embedding has, its group, and whether it is the one that stays."""
+    found = linked_vectors(read_table(spark, sf_dir, "embeddings"))
+    return found.withColumnRenamed("component", "component_id").withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def source_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each source apart."""
+    return source_divergence(read_table(spark, sf_dir, "documents"))
+
+
+def embedding_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding as eight codebook entries, with the error of its code and of its label's codes."""
+    coded, books = compress(read_table(spark, sf_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.withColumnRenamed("group_error", "label_error").withColumn("codebooks_sha256", F.lit(digest))
