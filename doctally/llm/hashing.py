@@ -17,6 +17,8 @@ _BLOCK = 1 << 20
 _WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 #: Everything but ASCII white space.
 NOT_SPACE = ~_WHITE
+#: Letters and all characters beyond ASCII.
+ALPHABETIC = np.array([chr(b).isalpha() or b >= 0x80 for b in range(256)])
 #: Digits, letters and all characters beyond ASCII.
 ALPHANUMERIC = np.array([chr(b).isalnum() or b >= 0x80 for b in range(256)])
 
@@ -53,14 +55,16 @@ def lowered(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), dtype=np.uint8)
 
 
-def word_hashes(data: np.ndarray, word_bytes: np.ndarray = NOT_SPACE) -> np.ndarray:
-    """One 64-bit hash for each maximal run of ``word_bytes`` in ``data``, in order."""
-    if not len(data):
-        return np.empty(0, dtype=np.uint64)
+def word_places(data: np.ndarray, word_bytes: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each maximal run of ``word_bytes`` in ``data``, in order."""
     inside = np.zeros(len(data) + 2, dtype=np.int8)
     inside[1:-1] = word_bytes[data]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
+    return edges[::2], edges[1::2]
+
+
+def hashes_at(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One 64-bit hash for the bytes from each start to its end; places are in order."""
     out = np.empty(len(starts), dtype=np.uint64)
     i = 0
     while i < len(starts):
@@ -75,6 +79,11 @@ def word_hashes(data: np.ndarray, word_bytes: np.ndarray = NOT_SPACE) -> np.ndar
     return mix(out)
 
 
+def word_hashes(data: np.ndarray, word_bytes: np.ndarray = NOT_SPACE) -> np.ndarray:
+    """One 64-bit hash for each maximal run of ``word_bytes`` in ``data``, in order."""
+    return hashes_at(data, *word_places(data, word_bytes))
+
+
 def windows(words: np.ndarray, size: int) -> np.ndarray:
     """One hash for each run of ``size`` words; a shorter, non-empty text gives one for all its words."""
     if not len(words):

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doctally.llm.components import connected_components
+from doctally.llm.runs import whole_runs
 from doctally.llm.workspace import Workspace
 
 #: Neighbours that a centre keeps at least, and codes that sort the centres for one round.
@@ -258,7 +259,7 @@ def _refined(lists: DataFrame, centres: DataFrame, limit: float) -> DataFrame:
     around = around.join(centres.select("row", "radius", "code"), "row")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, runs in _runs(batches, "v", "part"):
+        for batch, runs in whole_runs(batches, "v", "part"):
             rows, radius = batch.column("row").to_numpy(), batch.column("radius").to_numpy()
             x = _directions(_matrix(batch.column("code"), np.int8))
             yield _edges([_pairs_of(rows[s], radius[s], x[s], limit, 3) for s in runs])
@@ -266,22 +267,6 @@ def _refined(lists: DataFrame, centres: DataFrame, limit: float) -> DataFrame:
     return around.repartition("v", "part").sortWithinPartitions("v", "part").mapInArrow(compared, _EDGES)
 
 
-def _runs(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple[pa.RecordBatch, list[slice]]]:
-    """Sorted batches, cut anew so that no group of equal keys is split, with the place of each group."""
-    held = None
-    for batch in batches:
-        if not len(batch):
-            continue
-        batch = pa.concat_batches([held, batch]) if held else batch
-        ends = sum(np.diff(batch.column(k).to_numpy()) != 0 for k in keys).nonzero()[0] + 1
-        if len(ends):
-            yield batch.slice(0, ends[-1]), [slice(a, b) for a, b in zip([0, *ends[:-1]], ends, strict=True)]
-            batch = batch.slice(ends[-1])
-        held = batch
-    if held:
-        yield held, [slice(0, len(held))]
-
-
 def _against_all(sample: DataFrame, centres: DataFrame, limit: float) -> DataFrame:
     """The close pairs of a bounded sample of centres with all others."""
     taken = sample.select("row", "radius", "code").toArrow().combine_chunks()
@@ -342,7 +327,7 @@ def _links(
     ]
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, runs in _runs(batches, "pair"):
+        for batch, runs in whole_runs(batches, "pair"):
             x, side = _matrix(batch.column("unit"), np.float64), batch.column("side").to_numpy()
             linked = np.zeros(len(x), dtype=np.int64)
             for run in runs:

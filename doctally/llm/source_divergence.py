@@ -7,29 +7,29 @@ another there.  All terms of such a cell differ by the same amount, so the diver
 of a pair is a sum over cells, not over terms.  Terms that one of the sources lacks have
 no bitmap; their cells follow from the totals.
 
-Bitmaps are cut into words of 64 terms, and Spark joins and counts them word by word.
+Bitmaps are cut into words of 64 terms.  Spark brings the bitmaps of a word together, so a
+task compares a few at a time, whatever the size of the vocabulary.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from doctally.llm.hashing import ALPHABETIC, hashes_at, lowered, word_places
+from doctally.llm.runs import whole_runs
 from doctally.llm.workspace import Workspace
 
-#: Letters, and all characters beyond ASCII.
-_TERM = re.compile("[^\x00-\x40\x5b-\x60\x7b-\x7f]+")
 #: A share of all occurrences is given in billionths.
 SHARES = 1_000_000_000
 #: Terms numbered by one task; words of rare terms have few bitmaps, so terms are numbered by frequency.
 NUMBERED_TOGETHER = 1 << 14
-#: Distinct (source, term) counts that a task gathers before it passes them on.
-_HELD = 1 << 19
+#: Bitmaps of one word that are compared with as many others at a time.
+_MAPS = 1024
 
 
 def source_divergence(
@@ -84,31 +84,40 @@ def source_divergence(
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences and documents of every term by source, and a row without a term for each source."""
-    found: defaultdict[tuple, tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
-
-    def passed_on() -> Iterator[pa.RecordBatch]:
-        for (lang, source), (n, docs) in found.items():
-            size = len(n) + 1
-            columns = [[lang] * size, [source] * size, [None, *n], [0, *n.values()], [0, *(docs[t] for t in n)]]
-            kinds = [pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["lang", "source", "term", "n", "docs"]
-            )
-        found.clear()
-
-    held = 0
     for batch in batches:
+        groups: dict[tuple[str, str], int] = {}
+        group, texts, found, at = [], [], [], 0
         for lang, source, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            n, docs = found[lang, source]
-            here = Counter(_TERM.findall(text.encode().lower().decode()))
-            held -= len(n)
-            n.update(here)
-            docs.update(here.keys())
-            held += len(n)
-            if held > _HELD:
-                yield from passed_on()
-                held = 0
-    yield from passed_on()
+            data = lowered(text)
+            starts, ends = word_places(data, ALPHABETIC)
+            term, first, n = np.unique(hashes_at(data, starts, ends), return_index=True, return_counts=True)
+            found.append((term, starts[first] + at, ends[first] - starts[first], n))
+            group.append(np.full(len(term), groups.setdefault((lang, source), len(groups))))
+            texts.append(data)
+            at += len(data)
+        if not groups:
+            continue
+        term, start, size, n = (np.concatenate(c) for c in zip(*found, strict=True))
+        group = np.concatenate(group)
+        order = np.lexsort((term, group))
+        term, group = term[order], group[order]
+        new = np.flatnonzero(np.concatenate([[True], (term[1:] != term[:-1]) | (group[1:] != group[:-1])])[: len(term)])
+        docs = np.diff(np.append(new, len(term)))
+        n = np.add.reduceat(n[order], new) if len(new) else n
+        words = _strings(np.concatenate(texts), start[order][new], size[order][new])
+        names = [pa.array(c, pa.string()).take(pa.array(np.append(group[new], np.arange(len(groups))))) for c in zip(*groups, strict=True)]
+        none = len(groups)
+        columns = [*names, pa.concat_arrays([words, pa.nulls(none, pa.string())])]
+        columns += [pa.array(np.append(c, np.zeros(none, dtype=np.int64))) for c in (n, docs)]
+        yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "docs"])
+
+
+def _strings(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> pa.Array:
+    """The pieces of a text of given starts and sizes in bytes."""
+    ends = np.cumsum(size)
+    taken = data[np.repeat(start - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)]
+    offsets = pa.py_buffer(np.append(0, ends).astype(np.int64))
+    return pa.LargeStringArray.from_buffers(len(size), offsets, pa.py_buffer(taken)).cast(pa.string())
 
 
 def _share(n: str, total: str) -> Column:
@@ -133,39 +142,59 @@ def _terms_apart(used: DataFrame, groups: DataFrame, top_terms: int) -> DataFram
 
 def _pairs(used: DataFrame, groups: DataFrame, space: Workspace) -> DataFrame:
     """The divergence of every source from every other one of its language."""
+    groups = groups.withColumn("none", F.lit(0)).withColumn("p_none", _share("none", "group_n"))
     word = ["lang", "part", F.floor(F.col("place") / 64).alias("word")]
     bit = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("place") % 64).cast("int")))
-    maps = space.keep(used.groupBy(*word, "source", "n").agg(bit.alias("bits")), "bitmaps")
-    a = maps.select("lang", "part", "word", "source", F.col("n").alias("n_a"), F.col("bits").alias("bits_a"))
-    b = maps.select("lang", "part", "word", F.col("source").alias("other"), F.col("n").alias("n_b"), F.col("bits").alias("bits_b"))
-    both = F.col("bits_a").bitwiseAND(F.col("bits_b"))
-    joint = a.join(b, ["lang", "part", "word"]).filter((F.col("source") < F.col("other")) & (both != 0))
-    joint = joint.groupBy("lang", "source", "other", "n_a", "n_b").agg(F.sum(F.bit_count(both)).alias("terms"))
-    joint = space.keep(joint, "joint")
-
-    pairs = groups.join(groups.select("lang", F.col("source").alias("other"), F.col("group_n").alias("other_n")), "lang")
-    pairs = space.keep(pairs.filter("source <> other"), "pairs")
-    levels = maps.groupBy("lang", "source", "n").agg(F.sum(F.bit_count("bits")).alias("terms"))
-
-    # Cells are (count here, count there, terms).  Terms counted in a cell are taken out of those with a 0.
-    here, there, zero = F.col("n_a"), F.col("n_b"), F.lit(0).cast("long")
-    keys = ["lang", "source", "other"]
-    turned = joint.select("lang", F.col("other").alias("source"), F.col("source").alias("other"), there.alias("n_a"), here.alias("n_b"), "terms")
-    cells = [
-        joint.unionByName(turned).select(*keys, _cells((here, there, 1), (here, zero, -1), (zero, there, -1), (zero, zero, 1))),
-        levels.withColumnRenamed("n", "n_a").join(pairs.select(*keys), ["lang", "source"])
-        .select(*keys, _cells((here, zero, 1), (zero, zero, -1))),
-        levels.withColumnsRenamed({"n": "n_b", "source": "other"}).join(pairs.select(*keys), ["lang", "other"])
-        .select(*keys, _cells((zero, there, 1), (zero, zero, -1))),
-        pairs.withColumn("terms", F.col("v")).select(*keys, _cells((zero, zero, 1))),
-    ]
-    cells = cells[0].union(cells[1]).union(cells[2]).union(cells[3]).select(*keys, F.inline("cells"))
-    cells = cells.groupBy(*keys, "n_a", "n_b").agg(F.sum("terms").alias("terms")).filter("terms <> 0 or n_a + n_b = 0")
-    value = _value(_share("n_a", "group_n"), _share("n_b", "other_n")) * F.col("terms").cast("decimal(19,0)")
-    total = F.coalesce(F.sum(value), F.lit(0)).cast("long")
-    return cells.join(pairs, keys).groupBy("lang", "source", F.col("other").alias("item")).agg(total.alias("value"))
-
-
-def _cells(*cells: tuple[Column, Column, int]) -> Column:
-    structs = [F.struct(a.alias("n_a"), b.alias("n_b"), (F.col("terms") * sign).alias("terms")) for a, b, sign in cells]
-    return F.array(*structs).alias("cells")
+    maps = used.groupBy(*word, "source", "n").agg(bit.alias("bits"))
+    maps = space.keep(maps.join(groups, ["lang", "source"]).withColumn("p", _share("n", "group_n")), "bitmaps")
+    place = ["lang", "part", "word"]
+    shared = maps.select(*place, "source", "bits", "p", "p_none").repartition(*place).sortWithinPartitions(*place, "source")
+    shared = shared.mapInArrow(_shared_terms, "lang string, source string, item string, value long")
+
+    # As if no term were shared: a term of one source has no occurrence in the other, and the rest has none in both.
+    there = groups.select("lang", F.col("source").alias("item"), F.col("p_none").alias("q_none"))
+    pairs = space.keep(groups.join(there, "lang").filter("source <> item"), "pairs")
+    wide = "decimal(20,0)"
+    levels = maps.groupBy("lang", "source", "p").agg(F.sum(F.bit_count("bits")).cast(wide).alias("terms"))
+    both = _value(F.col("p_none"), F.col("q_none"))
+    keys = ["lang", "source", "item"]
+    here = pairs.join(levels, ["lang", "source"])
+    here = here.select(*keys, (F.col("terms") * (_value(F.col("p"), F.col("q_none")) - both)).alias("value"))
+    there = pairs.join(levels.withColumnsRenamed({"source": "item", "p": "q"}), ["lang", "item"])
+    there = there.select(*keys, (F.col("terms") * (_value(F.col("p_none"), F.col("q")) - both)).alias("value"))
+    rest = pairs.select(*keys, F.coalesce(F.col("v").cast(wide) * both, F.lit(0)).alias("value"))
+    parts = here.union(there).union(rest).union(shared.withColumn("value", F.col("value").cast(wide)))
+    return parts.groupBy(*keys).agg(F.sum("value").cast("long").alias("value"))
+
+
+def _shared_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """By how much the terms that two sources share change their divergence, from the joint cells of their bitmaps."""
+
+    def apart(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+        return (p[:, None] - q[None]) ** 2 // q[None]
+
+    for batch, runs in whole_runs(batches, "lang", "part", "word"):
+        langs, sources = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
+        lang, source = (c.indices.to_numpy().astype(np.int64) for c in (langs, sources))
+        bits = batch.column("bits").to_numpy().view(np.uint64)
+        p, none = batch.column("p").to_numpy(), batch.column("p_none").to_numpy()
+        keys, values = [], []
+        for run in runs:
+            for i in range(run.start, run.stop, _MAPS):
+                a = slice(i, min(i + _MAPS, run.stop))
+                for j in range(run.start, run.stop, _MAPS):
+                    b = slice(j, min(j + _MAPS, run.stop))
+                    terms = np.bitwise_count(bits[a, None] & bits[None, b]).astype(np.int64)
+                    change = terms * (apart(p[a], p[b]) - apart(p[a], none[b]) - apart(none[a], p[b]) + apart(none[a], none[b]))
+                    first, second = (np.flatnonzero(np.diff(source[x], prepend=-1)) for x in (a, b))
+                    change = np.add.reduceat(np.add.reduceat(change, first, axis=0), second, axis=1)
+                    pair = source[a][first][:, None] * len(sources.dictionary) + source[b][second][None]
+                    keys.append((pair + lang[run.start] * len(sources.dictionary) ** 2)[change != 0])
+                    values.append(change[change != 0])
+        keys, where = np.unique(np.concatenate(keys), return_inverse=True)
+        value = np.zeros(len(keys), dtype=np.int64)
+        np.add.at(value, where, np.concatenate(values))
+        pair, n = keys % len(sources.dictionary) ** 2, len(sources.dictionary)
+        columns = [langs.dictionary.take(pa.array(keys // n**2)), *(sources.dictionary.take(pa.array(k)) for k in (pair // n, pair % n))]
+        different = pa.array(pair // n != pair % n)
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(value)], ["lang", "source", "item", "value"]).filter(different)
