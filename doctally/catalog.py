@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doctally.plans import history, merge, requests, stats, texts, uploads, workload
+from doctally.plans import history, merge, requests, stats, texts, timeline, uploads, workload
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -24,6 +24,8 @@ QUERIES: dict[str, Query] = {
     "pending_documents": merge.pending_documents,
     "duplicate_key_conflicts": merge.duplicate_key_conflicts,
     "sort_ledger": stats.sort_ledger,
+    "parallel_merges": merge.parallel_merges,
+    "double_counted_documents": merge.double_counted_documents,
     # Uploads.
     "classify_uploads": uploads.classify_uploads,
     "workbook_ingest": uploads.workbook_ingest,
@@ -69,11 +71,15 @@ QUERIES: dict[str, Query] = {
     "totals_reconciliation": workload.totals_reconciliation,
     "unlisted_names": workload.unlisted_names,
     "staff_backlog": workload.staff_backlog,
+    "report_sheets": workload.merged_report_sheets,
     # Upload history.
     "merge_ledger_stream": history.merge_ledger_stream,
     "ledger_as_of": history.ledger_as_of,
     "live_workload_counts": history.live_workload_counts,
-    "report_drift": history.report_drift,
+    "report_drift": timeline.report_drift,
+    "document_history": timeline.document_history,
+    "withdrawal_effects": timeline.withdrawal_effects,
+    "successive_merges": timeline.successive_merges,
 }
 
 

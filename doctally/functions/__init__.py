@@ -18,7 +18,7 @@ from doctally.functions.ids import canonical_patient_id, is_integer_id
 from doctally.functions.numbers import numeric_value
 from doctally.functions.remarks import paren_name, remark_cleaned
 from doctally.functions.rosters import roster_array
-from doctally.functions.text import blank_to_null, fullwidth_digits_to_ascii, strip_space
+from doctally.functions.text import blank_to_null, fullwidth_digits_to_ascii, strip_space, without_space
 
 __all__ = [
     "blank_to_null",
@@ -38,4 +38,5 @@ __all__ = [
     "slash_date_text",
     "strip_space",
     "utc_day",
+    "without_space",
 ]

@@ -23,6 +23,11 @@ def strip_space(c: Column) -> Column:
     return F.regexp_replace(c, _EDGE_SPACE, "")
 
 
+def without_space(c: Column) -> Column:
+    """Remove all Unicode white space, inner spaces included."""
+    return F.regexp_replace(c, r"(?U)\s+", "")
+
+
 def fullwidth_digits_to_ascii(c: Column) -> Column:
     """Translate the full-width digits ０ to ９ into ASCII digits."""
     return F.translate(c, FULLWIDTH_DIGITS, ASCII_DIGITS)

@@ -118,3 +118,24 @@ def pivot_report(report: DataFrame, departments: Sequence[str], label: str = NAM
     """
     wide = report.groupBy("row_pos", "staff").pivot("department", list(departments)).agg(F.sum("doc_count"))
     return wide.orderBy("row_pos").select(F.col("staff").alias(label), *[F.col(f"`{d}`") for d in departments])
+
+
+def report_sheets(report: DataFrame, rosters: DataFrame, titles: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sheets as people read them: ``(keys, sheet_row, cells)``, the cells of each row from column A on.
+
+    Row 1 holds the title, row 2 the headings, then come the listed staff
+    members and the total row with their counts.  ``report`` is the long form,
+    ``rosters`` as in :func:`report_matrix`, and ``titles`` holds ``title`` per
+    key.  A sheet without departments has no headings, and its rows only names.
+    """
+    keys = list(keys)
+    in_order = F.array_sort(F.collect_list(F.struct("col_pos", F.col("doc_count").cast("string").alias("text"))))
+    counts = report.groupBy(*keys, "row_pos").agg(in_order.alias("counts"))
+    names = F.concat("staff_items", F.array(F.lit(TOTAL_LABEL)))
+    lines = rosters.select(*keys, F.posexplode(names).alias("row_pos", "name")).withColumn("row_pos", F.col("row_pos") + 1)
+    texts = F.coalesce(F.col("counts.text"), F.array().cast("array<string>"))
+    lines = lines.join(counts, [*keys, "row_pos"], "left").select(*keys, F.col("row_pos") + 2, F.concat(F.array("name"), texts))
+    headings = F.when(F.size("dept_items") > 0, F.concat(F.array(F.lit(NAME_LABEL)), "dept_items"))
+    headings = rosters.select(*keys, F.lit(2), F.coalesce(headings, F.array().cast("array<string>")))
+    top = titles.select(*keys, F.lit(1), F.array("title"))
+    return top.union(headings).union(lines).toDF(*keys, "sheet_row", "cells")

@@ -18,10 +18,7 @@ from pyspark.sql import functions as F
 
 from doctally.layout import MERGE_KEY, MERGED_COLUMNS
 from doctally.operators.merge import is_complete, merge_rows, tag_batch, tag_ledger
-from doctally.operators.report import report_matrix
 from doctally.plans import inputs
-from doctally.plans.requests import accepted_requests, attach_periods, request_pairs_of
-from doctally.session import stable
 from doctally.sources import layout_rows
 from doctally.sources.uploads import normalize_batch_cells, upload_layout
 
@@ -157,38 +154,3 @@ def latest_upload_id(spark: SparkSession, base: str) -> int:
 def merge_single_upload(spark: SparkSession, base: str) -> DataFrame:
     """The ledger after folding the most recent usable upload, as the desk does when a list arrives."""
     return merge_upload(spark, base, latest_upload_id(spark, base))
-
-
-def report_drift(spark: SparkSession, base: str) -> DataFrame:
-    """Report cells that changed between each request's moment and the latest ledger.
-
-    'Then' folds, per request, only the uploads before the request was saved.
-    Rows are first attached to the requests whose period holds their date (an
-    equi-join on the date, as the period test depends on the key alone), and
-    only then matched with the uploads each request saw, so no row is copied
-    to a request it cannot count for.  'Now' is the final stream ledger.
-    """
-    requests = accepted_requests(inputs.report_requests(spark, base))
-    periods = requests.select("request_id", "filtered", "start_day", "end_day")
-    uploads = usable_uploads(inputs.sheet_files(spark, base), inputs.sheet_rows(spark, base))
-    # Requests come from the settings table, one row each.
-    moments = requests.select("request_id", "requested_at")
-    seen = latest_per_file(uploads.join(F.broadcast(moments), F.col("uploaded_at") < F.col("requested_at")), ("request_id",))
-    rows = normalize_batch_cells(
-        layout_rows(inputs.sheet_rows(spark, base), seen.select("source_file").distinct(), distinct=False)
-    ).where(is_complete())
-    batch = tag_batch(attach_periods(rows, periods).join(seen, ["request_id", "source_file"]))
-    stored = attach_periods(stored_complete(spark, base), periods)
-    keep = ["request_id", *MERGED_COLUMNS, "priority", "_up_at", "_up_id"]
-    then_state = fold_state(batch.select(keep).unionByName(stored.select(keep)), ("request_id",))
-    then_pairs = stable(then_state.groupBy("request_id", "staff", "department").agg(F.count(F.lit(1)).alias("n")))
-    now_rows = merge_ledger_stream(spark, base).select("received_date", "staff", "department")
-    now_pairs = request_pairs_of(now_rows, requests)
-    rosters = requests.select("request_id", "staff_items", "dept_items")
-    then_m = report_matrix(then_pairs, rosters, ["request_id"]).withColumnRenamed("doc_count", "count_then")
-    now_m = report_matrix(now_pairs, rosters, ["request_id"]).select(
-        "request_id", "row_pos", "col_pos", F.col("doc_count").alias("count_now")
-    )
-    both = then_m.join(now_m, ["request_id", "row_pos", "col_pos"])
-    changed = both.where(F.col("count_then") != F.col("count_now"))
-    return changed.select("request_id", "row_pos", "col_pos", "staff", "department", "count_then", "count_now")

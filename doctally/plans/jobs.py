@@ -24,8 +24,9 @@ from doctally.operators.merge import (
     stage_counts,
     stage_counts_of,
 )
+from doctally.operators.report import report_sheets
 from doctally.plans import history, inputs, stats, workload
-from doctally.plans.requests import checked_requests
+from doctally.plans.requests import accepted_requests, checked_requests
 from doctally.sinks import LedgerStore, write_report_sheets, write_reports
 from doctally.session import stable
 from doctally.sources import classify_uploads
@@ -151,8 +152,8 @@ def run_reports(
     report = workload.report_for_rows(rows, requests)
     labels = workload.period_labels_of(workload.period_stats_of(rows, requests))
     names = write_reports(report, labels, out_dir)
-    written = spark.read.parquet(out_dir).join(names, ["request_id", "report_name"], "left_semi")
-    write_report_sheets(written, labels, f"{out_dir.rstrip('/')}-sheets")
+    sheets = report_sheets(report, accepted_requests(requests), labels, ["request_id"])
+    write_report_sheets(sheets, labels, f"{out_dir.rstrip('/')}-sheets")
     status = checked_requests(requests).select("request_id", "status")
     return status.join(names, "request_id", "left")
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doctally.layout import LEDGER_COLUMNS, MERGE_KEY, REPORT_LAYOUT_KEY
+from doctally.functions import blank_to_null, canonical_patient_id, without_space
+from doctally.layout import LEDGER_COLUMNS, MERGE_KEY, MERGED_COLUMNS, REPORT_LAYOUT_KEY
 from doctally.operators.merge import (
     SURVIVOR_ORDER,
     change_log_of,
@@ -21,8 +22,9 @@ from doctally.operators.merge import (
     stage_counts,
 )
 from doctally.plans import inputs
+from doctally.session import stable
 from doctally.sources import layout_rows, report_layout_files
-from doctally.sources.uploads import normalize_report_cells
+from doctally.sources.uploads import normalize_report_cells, upload_layout
 
 
 def merge_ledger(spark: SparkSession, base: str) -> DataFrame:
@@ -119,3 +121,50 @@ def merge_stage_counts(spark: SparkSession, base: str) -> DataFrame:
 def merge_change_log(spark: SparkSession, base: str) -> DataFrame:
     """Per document key, whether the merge added, replaced, kept or purged it."""
     return change_log_of(key_summary(candidates(spark, base, distinct=False)))
+
+
+def parallel_merges(spark: SparkSession, base: str) -> DataFrame:
+    """The ledger after two merges at the same time, one of the odd and one of the even upload ids.
+
+    Where both hold a document, the row of the second merge stands, whichever
+    finishes first (see :func:`doctally.plans.jobs.run_turn`).
+    """
+    files = inputs.sheet_files(spark, base).where(upload_layout() == F.lit("list"))
+    turns = files.groupBy("source_file").agg(F.min(F.pmod("upload_id", F.lit(2))).alias("turn"))
+    rows = merge_candidates(inputs.batch(spark, base, distinct=False).join(turns, "source_file"), inputs.stored(spark, base))
+    survivors = keep_first_per_key(rows.where(is_complete()), MERGE_KEY, ("priority", "turn", *SURVIVOR_ORDER[1:]))
+    return survivors.select(*[c for c in MERGED_COLUMNS if c != "origin"])
+
+
+_COMPARED = ("document_name", "department", "doctor")
+
+
+def double_counted_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Merged documents that repeat another one, spelled differently or with fields left blank.
+
+    A blank field fits any value.  Instead of comparing all documents of a
+    patient and day, every row states the forms it would have with some of its
+    filled fields blank; a row that equals such a form repeats that row.
+    """
+    key = ("patient_id", *_COMPARED)
+    merged = merge_ledger(spark, base).where("received_date is not null").select("received_date", *key, "staff")
+    patient = canonical_patient_id(F.regexp_replace(without_space(F.col("patient_id")), r"\.0\z", ""))
+    forms = {f"_{c}": blank_to_null(without_space(F.col(c))) for c in _COMPARED}
+    rows = stable(merged.withColumns({"_patient": patient, **forms}).where("_patient is not null"))
+
+    same = ["received_date", "_patient", *forms]
+    in_order = Window.partitionBy(*same).orderBy(*[F.asc_nulls_first(c) for c in key])
+    rows = rows.withColumn("_later", F.row_number().over(in_order) > 1)
+    days = rows.where(" or ".join(f"{c} is null" for c in forms)).select("received_date", "_patient").distinct()
+    blanked = F.array(*[
+        F.struct(*[(F.lit(None).cast("string") if mask >> i & 1 else F.col(c)).alias(c) for i, c in enumerate(forms)], F.lit(mask).alias("mask"))
+        for mask in range(1, 1 << len(forms))
+    ])
+    # Blanking a field that is blank already makes no other form.
+    filled = sum((F.when(F.col(c).isNotNull(), 1 << i).otherwise(0) for i, c in enumerate(forms)), F.lit(0))
+    fuller = rows.join(days, ["received_date", "_patient"], "left_semi").select("received_date", "_patient", filled.alias("_filled"), F.inline(blanked))
+    fuller = fuller.where("mask & _filled = mask").select(*[F.col(c).alias(f"{c}_of") for c in same]).distinct()
+    fuller = fuller.withColumn("_blank", F.lit(True))
+    found = rows.join(fuller, [F.col(c).eqNullSafe(F.col(f"{c}_of")) for c in same], "left").where("_later or _blank")
+    kind = F.when(F.col("_blank"), F.lit("blank")).otherwise(F.lit("spelling"))
+    return found.select("received_date", *key, "staff", kind.alias("kind"))

@@ -1,6 +1,16 @@
 """Reference SQL (DuckDB) of the merge plans, used by the tests to check them."""
 
-from doctally.plans.sql_rules import COMPLETE, KEY, REPORT_CELLS, REPORT_HEADER, normalized_select, with_merge
+from doctally.plans.sql_rules import (
+    COMPLETE,
+    KEY,
+    LIST_HEADER,
+    REPORT_CELLS,
+    REPORT_HEADER,
+    WS,
+    canonical_id,
+    normalized_select,
+    with_merge,
+)
 
 MERGED_LEDGER_SQL = with_merge("SELECT * FROM merged")
 
@@ -99,3 +109,36 @@ FROM stored s FULL OUTER JOIN result r
  AND s.patient_id IS NOT DISTINCT FROM r.patient_id AND s.document_name IS NOT DISTINCT FROM r.document_name
  AND s.department IS NOT DISTINCT FROM r.department AND s.doctor IS NOT DISTINCT FROM r.doctor
 """)
+
+PARALLEL_MERGES_SQL = with_merge(f"""
+, turns AS (
+  SELECT DISTINCT source_file, upload_id % 2 AS turn FROM sheet_files
+  WHERE readable AND coalesce(header = {LIST_HEADER}, false))
+SELECT received_date, received_raw, patient_id, document_name, staff, department, doctor, remarks,
+       request_date, request_raw, memo, source_file, row_no, ledger_row
+FROM candidates LEFT JOIN turns USING (source_file) WHERE {COMPLETE}
+QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY priority, turn, source_file, row_no, ledger_row) = 1
+""")
+
+_SPACELESS = {c: f"nullif(regexp_replace({c}, '[{WS}]+', '', 'g'), '')" for c in ("document_name", "department", "doctor")}
+_PATIENT = rf"regexp_replace(regexp_replace(patient_id, '[{WS}]+', '', 'g'), '\.0\z', '')"
+_FIELDS = ("doc", "dep", "dpt")
+_FITS = " AND ".join(f"(a.{c} IS NULL OR a.{c} = b.{c})" for c in _FIELDS)
+_FULLER = " OR ".join(f"(a.{c} IS NULL AND b.{c} IS NOT NULL)" for c in _FIELDS)
+
+DOUBLE_COUNTED_SQL = with_merge(f"""
+, compared AS (
+  SELECT *, row_number() OVER (ORDER BY patient_id NULLS FIRST, document_name NULLS FIRST, department NULLS FIRST,
+                               doctor NULLS FIRST) AS place,
+         {canonical_id(_PATIENT)} AS pat, {_SPACELESS['document_name']} AS doc,
+         {_SPACELESS['department']} AS dep, {_SPACELESS['doctor']} AS dpt
+  FROM merged WHERE received_date IS NOT NULL),
+repeats AS (
+  SELECT a.received_date, a.place, bool_or({_FULLER}) AS blank
+  FROM compared a JOIN compared b ON a.received_date = b.received_date AND a.pat = b.pat AND {_FITS}
+   AND (({_FULLER}) OR b.place < a.place)
+  GROUP BY ALL)
+SELECT received_date, patient_id, document_name, department, doctor, staff,
+       CASE WHEN blank THEN 'blank' ELSE 'spelling' END AS kind
+FROM compared JOIN repeats USING (received_date, place)
+""")

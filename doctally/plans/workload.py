@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from doctally.functions import date_labels, utc_day
 from doctally.layout import MERGE_KEY, NO_DATA_RANGE, NO_DATE_LABEL, TITLE_PREFIX, TOTAL_LABEL
 from doctally.operators.merge import SURVIVOR_ORDER, has_staff, is_complete, keep_first_per_key, merge_candidates
-from doctally.operators.report import REPORT_COLUMNS, report_matrix, roster_positions
+from doctally.operators.report import REPORT_COLUMNS, report_matrix, report_sheets, roster_positions
 from doctally.plans import inputs
 from doctally.plans.merge import merge_ledger
 from doctally.plans.requests import (
@@ -16,6 +16,7 @@ from doctally.plans.requests import (
     checked_requests,
     daily_pairs,
     request_daily,
+    request_pairs,
     request_pairs_of,
     stored_report_rows,
 )
@@ -54,6 +55,22 @@ def merge_then_report(spark: SparkSession, base: str) -> DataFrame:
     return report_for_rows(rows, requests)
 
 
+def sheets_for_rows(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """The reports of the accepted requests over ``rows`` as sheets: ``request_id, sheet_row, cells``.
+
+    The rows are read once, for the daily counts that both the cells and the titles come from.
+    """
+    accepted = accepted_requests(requests)
+    per_day = request_daily(stable(daily_pairs(rows)), accepted)
+    report = report_matrix(stable(request_pairs(per_day)), accepted.select("request_id", "staff_items", "dept_items"), ["request_id"])
+    return report_sheets(report, accepted, period_labels_of(_stats_of_days(per_day, accepted)), ["request_id"])
+
+
+def merged_report_sheets(spark: SparkSession, base: str) -> DataFrame:
+    """Each request's report over the merged ledger as the sheet people read, with title, headings and totals."""
+    return sheets_for_rows(merged_report_rows(merge_ledger(spark, base)), inputs.report_requests(spark, base))
+
+
 def monthly_roster_report(spark: SparkSession, base: str) -> DataFrame:
     """The default request's rosters reported for every month of the span, over the merged ledger."""
     merged = merge_ledger(spark, base)
@@ -82,7 +99,10 @@ def _period_stats(spark: SparkSession, base: str) -> DataFrame:
 def period_stats_of(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """Per accepted request: rows in its period and the first and last readable date among them."""
     accepted = accepted_requests(requests)
-    per_day = request_daily(stable(daily_pairs(rows)), accepted)
+    return _stats_of_days(request_daily(stable(daily_pairs(rows)), accepted), accepted)
+
+
+def _stats_of_days(per_day: DataFrame, accepted: DataFrame) -> DataFrame:
     stats = per_day.groupBy("request_id").agg(
         F.sum("n").alias("period_rows"),
         F.min("received_date").alias("first_day"),

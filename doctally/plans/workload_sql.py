@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) of the report plans, used by the tests to check them."""
 
-from doctally.layout import NO_DATA_RANGE, NO_DATE_LABEL, TITLE_PREFIX, TOTAL_LABEL
+from doctally.layout import NAME_LABEL, NO_DATA_RANGE, NO_DATE_LABEL, TITLE_PREFIX, TOTAL_LABEL
 from doctally.plans.sql_rules import date_norm, parse_ymd, strip_ws, with_merge
 
 
@@ -178,3 +178,24 @@ lists AS (
 SELECT request_id, list, CAST(i AS INTEGER) AS pos, items[i] AS item
 FROM (SELECT request_id, list, items, unnest(generate_series(1, len(items))) AS i FROM lists)
 """
+
+REPORT_SHEETS_SQL = with_merge(f"""
+, {REQUEST_CTES.strip()},
+{MERGED_ROWS_CTE},
+{_PERIOD_ROWS.strip()},
+matrix AS (WITH {_matrix('request_id', 'ok_req', 'period_rows').strip()}),
+observed AS (
+  SELECT q.request_id, strftime(min(p.received_date), '%Y年%m月%d日') AS first, strftime(max(p.received_date), '%Y年%m月%d日') AS last
+  FROM ok_req q LEFT JOIN period_rows p USING (request_id) GROUP BY ALL),
+names AS (
+  SELECT request_id, unnest(list_append(staff_items, '{TOTAL_LABEL}')) AS name,
+         unnest(generate_series(1, len(staff_items) + 1)) AS row_pos FROM ok_req)
+SELECT request_id, 1 AS sheet_row, ['{TITLE_PREFIX} ' || coalesce(first, '{NO_DATE_LABEL}') || '-' || coalesce(last, '{NO_DATE_LABEL}')] AS cells
+FROM observed
+UNION ALL
+SELECT request_id, 2, CASE WHEN len(dept_items) = 0 THEN [] ELSE list_concat(['{NAME_LABEL}'], dept_items) END FROM ok_req
+UNION ALL
+SELECT n.request_id, n.row_pos + 2, list_concat([n.name], coalesce(
+  (SELECT list(CAST(m.doc_count AS VARCHAR) ORDER BY m.col_pos) FROM matrix m WHERE m.request_id = n.request_id AND m.row_pos = n.row_pos), []))
+FROM names n
+""")

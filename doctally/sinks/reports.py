@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doctally.layout import NAME_LABEL
-
 
 def write_reports(reports: DataFrame, labels: DataFrame, out_dir: str) -> DataFrame:
     """Write each request's report under its file stem, replacing a report of that name.
@@ -31,25 +29,18 @@ def _csv_line(values: Column) -> Column:
     return F.array_join(quoted, ",")
 
 
-def write_report_sheets(reports: DataFrame, labels: DataFrame, out_dir: str) -> None:
-    """Write each request's report as a CSV sheet to read: title, header, a line per staff member, totals.
+def write_report_sheets(sheets: DataFrame, labels: DataFrame, out_dir: str) -> None:
+    """Write each request's sheet as a CSV file under ``report_name=.../request_id=...``, replacing the one there.
 
-    ``reports`` is the long form and ``labels`` holds ``request_id``, ``title``
-    and ``file_stem``.  Departments are columns in roster order.  A sheet is one
-    file under ``report_name=.../request_id=...`` and replaces the one there.
-    A request without departments has no cells and gets no sheet.
+    ``sheets`` holds ``request_id``, ``sheet_row`` and ``cells``, and ``labels``
+    holds ``request_id`` and ``file_stem``.
     """
-    cells = F.array_sort(F.collect_list(F.struct("col_pos", "department", "doc_count")))
-    rows = reports.groupBy("request_id", "row_pos", "staff").agg(cells.alias("cells"))
-    rows = rows.join(labels.select("request_id", "title", F.col("file_stem").alias("report_name")), "request_id")
-    line = _csv_line(F.concat(F.array("staff"), F.col("cells.doc_count").cast("array<string>")))
-    header = _csv_line(F.concat(F.array(F.lit(NAME_LABEL)), F.col("cells.department")))
-    lines = F.when(F.col("row_pos") == 1, F.array(_csv_line(F.array("title")), header, line)).otherwise(F.array(line))
     names = ["report_name", "request_id"]
+    named = sheets.join(labels.select("request_id", F.col("file_stem").alias("report_name")), "request_id")
     (
-        rows.select(*names, "row_pos", F.posexplode(lines).alias("line_no", "value"))
+        named.select(*names, "sheet_row", _csv_line(F.col("cells")).alias("value"))
         .repartition(*names)
-        .sortWithinPartitions(*names, "row_pos", "line_no")
+        .sortWithinPartitions(*names, "sheet_row")
         .select("value", *names)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

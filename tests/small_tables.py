@@ -16,8 +16,8 @@ def day(month: int, of_month: int) -> dt.datetime:
     return dt.datetime(2024, month, of_month, 9, tzinfo=dt.timezone.utc)
 
 
-def write_tables(spark, base: str) -> str:
-    """Uploads of five files, five sheet rows, three stored rows and three report requests."""
+def write_tables(spark, base: str, more_stored=()) -> str:
+    """Uploads of five files, five sheet rows, three stored rows and those given, and three report requests."""
     lists, reports = list(LIST_LAYOUT), list(REPORT_LAYOUT)
     files = [
         (1, A, day(2, 2), "s", lists, True, 9), (2, B, day(3, 5), "s", lists, True, 9), (3, C, day(4, 2), None, None, False, 9),
@@ -34,6 +34,7 @@ def write_tables(spark, base: str) -> str:
         (1, "2023/12/01", "5", "証明", "佐久間", "外科", "陣内", None, "2023/12/02", None),
         (2, "2024/01/10", "7", "証明", "鳥居", "眼科", "陣内", None, "2024/01/11", None),
         (3, "2023/12/05", "6", "証明", None, "外科", "陣内", None, "2023/12/06", None),
+        *more_stored,
     ]
     requests = [
         (101, "2024-01-01", "2024-01-31", "佐久間,石動", "眼科,合計", day(2, 20)),

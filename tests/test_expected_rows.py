@@ -7,6 +7,10 @@ import pytest
 from doctally.catalog import QUERIES
 from tests.small_tables import A, B, C, D, E, day, write_tables
 
+def at(month, of_month):
+    return day(month, of_month).replace(tzinfo=None)
+
+
 D1, D2, D3, D4 = dt.date(2023, 12, 1), dt.date(2024, 1, 10), dt.date(2024, 1, 15), dt.date(2024, 3, 1)
 K1 = (D1, None, "5", "証明", "外科", "陣内")
 K2 = (D2, None, "7", "証明", "眼科", "陣内")
@@ -48,6 +52,21 @@ EXPECTED = {
         (101, 2, 1, "石動", "眼科", 0, 1), (101, 2, 2, "石動", "合計", 0, 1), (101, 3, 1, "合計", "眼科", 1, 2),
         (101, 3, 2, "合計", "合計", 1, 2), (102, 2, 1, "合計", "外科", 1, 2), (102, 2, 2, "合計", "合計", 2, 4),
     ],
+    "document_history": [
+        (*K1, 1, "佐久間", dt.date(2023, 12, 2), None, None, None, None),
+        (*K2, 1, "鳥居", dt.date(2024, 1, 11), None, None, None, at(2, 2)),
+        (*K2, 2, "佐久間", dt.date(2024, 1, 12), None, 1, at(2, 2), None),
+        (*K3, 1, "石動", dt.date(2024, 2, 20), None, 2, at(3, 5), None), (*K4, 1, "石動", None, "不明", 5, at(4, 9), None),
+    ],
+    "withdrawal_effects": [(1, 1, 0, 1), (2, 1, 1, 0), (5, 1, 1, 0)],
+    "successive_merges": [(1, "2024-02", 3, 3, 0, 1, 1, 2), (2, "2024-03", 1, 2, 1, 0, 2, 3), (3, "2024-04", 1, 3, 1, 0, 3, 4)],
+    "parallel_merges": [(*r[:11], *r[12:]) for r in MERGED],
+    "double_counted_documents": [],
+    "report_sheets": [
+        (101, 1, ["医療文書作成件数 2024年01月10日-2024年01月15日"]), (101, 2, ["氏名", "眼科", "合計"]), (101, 3, ["佐久間", "1", "1"]),
+        (101, 4, ["石動", "1", "1"]), (101, 5, ["合計", "2", "2"]), (102, 1, ["医療文書作成件数 2023年12月01日-2024年03月01日"]),
+        (102, 2, ["氏名", "外科", "合計"]), (102, 3, ["鳥居", "0", "0"]), (102, 4, ["合計", "2", "4"]),
+    ],
     "monthly_workload": MONTHS,
     "live_workload_counts": MONTHS,
     "validate_report_requests": [
@@ -60,8 +79,8 @@ EXPECTED = {
     "staff_name_variants": [("石動", "石動 ", 1), ("石動", "石動", 2)],
     "missing_lists": [("d2", "2024-01", 1), ("d2", "2024-02", 0), ("d2", "2024-03", 0)],
     "stream_quarantine": [
-        (3, C, day(4, 2).replace(tzinfo=None), "unreadable", 5), (4, D, day(2, 3).replace(tzinfo=None), "empty", None),
-        (6, E, day(2, 4).replace(tzinfo=None), "report", None),
+        (3, C, at(4, 2), "unreadable", 5), (4, D, at(2, 3), "empty", None),
+        (6, E, at(2, 4), "report", None),
     ],
     "staff_backlog": [("佐久間", D1, 1), ("佐久間", D2, 1), ("佐久間", dt.date(2024, 1, 11), 1)]
     + [("石動", D3 + dt.timedelta(days=i), 1) for i in range(36)],
@@ -77,3 +96,18 @@ def tables(spark, tmp_path_factory):
 def test_expected_rows(spark, tables, name):
     found = [tuple(r) for r in QUERIES[name](spark, tables).collect()]
     assert sorted(found, key=str) == sorted(EXPECTED[name], key=str)
+
+
+def test_documents_counted_twice(spark, tmp_path):
+    """Made-up rows of one patient and day; the first says most, and each other one repeats an earlier or fuller one, or none."""
+    rows = [
+        ("9", "証明", "内科", "乙部"), ("9.0", "証 明", "内科", "乙部"), ("９", "証明", "内科", None), ("9", None, None, "乙部"), ("9", "証明", "外科", None),
+        ("9", None, "眼科", None), (None, "証明", "内科", "乙部"), ("T 9", "証明", "内科", "乙部"), ("9", " ", " ", "丙"), ("9", None, None, "丙"),
+    ]
+    stored = [(10 + i, "2024/06/03", p, d, "甲斐", dep, doc, None, "2024/06/04", None) for i, (p, d, dep, doc) in enumerate(rows)]
+    base = write_tables(spark, str(tmp_path / "tables"), stored)
+    found = {tuple(r)[1:5] + (r.kind,) for r in QUERIES["double_counted_documents"](spark, base).collect()}
+    assert found == {
+        ("9.0", "証 明", "内科", "乙部", "spelling"), ("9", "証明", "内科", None, "blank"), ("9", None, None, "乙部", "blank"),
+        ("9", " ", " ", "丙", "spelling"),
+    }

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from doctally.layout import MERGED_COLUMNS
 from doctally.plans import history, inputs, jobs, merge
+from doctally.operators.report import report_sheets
 from doctally.sinks import LedgerStore, write_report_sheets
 from tests.frames import data_dir, normalize_rows
 from tests.small_tables import write_tables
@@ -105,8 +106,8 @@ def test_reports_are_named_by_observed_period_and_replaced(spark, scratch):
     again = spark.read.parquet(out)
     assert again.count() == n
     sheets = spark.read.text(f"{out}-sheets").select("request_id").distinct()
-    # A request without departments has a name but no cells, and so no sheet.
-    assert {r.request_id for r in sheets.collect()} == {r.request_id for r in again.select("request_id").distinct().collect()}
+    # A request without departments has no cells in the long form, but still a sheet with its title and names.
+    assert {r.request_id for r in sheets.collect()} == {r.request_id for r in accepted}
 
 
 def test_report_sheets_stand_in_roster_order(spark, scratch):
@@ -116,9 +117,10 @@ def test_report_sheets_stand_in_roster_order(spark, scratch):
         [(7, *c) for c in reversed(cells)], "request_id int, staff string, row_pos int, department string, col_pos int, doc_count long"
     )
     labels = spark.createDataFrame([(7, "Counts June", "june")], "request_id int, title string, file_stem string")
+    rosters = spark.createDataFrame([(7, ["Sato"], ["surgery", 'eye "B"', "合計"])], "request_id int, staff_items array<string>, dept_items array<string>")
     out = os.path.join(scratch, "sheets")
     for _ in range(2):
-        write_report_sheets(report, labels, out)
+        write_report_sheets(report_sheets(report, rosters, labels, ["request_id"]), labels, out)
     (sheet,) = glob.glob(f"{out}/report_name=june/request_id=7/part-*")
     with open(sheet, encoding="utf-8") as lines:
         assert list(csv.reader(lines)) == [

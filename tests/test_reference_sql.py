@@ -14,6 +14,8 @@ from doctally.plans import (
     stats_sql,
     texts,
     texts_sql,
+    timeline,
+    timeline_sql,
     uploads,
     uploads_sql,
     workload,
@@ -71,7 +73,12 @@ PLANS = [
     (history.ledger_as_of, history_sql.LEDGER_AS_OF_SQL),
     (history.live_workload_counts, history_sql.LIVE_COUNTS_SQL),
     (history.merge_single_upload, history_sql.LATEST_UPLOAD_MERGE_SQL),
-    (history.report_drift, history_sql.REPORT_DRIFT_SQL),
+    (timeline.report_drift, history_sql.REPORT_DRIFT_SQL),
+    (timeline.document_history, timeline_sql.DOCUMENT_HISTORY_SQL),
+    (timeline.withdrawal_effects, timeline_sql.WITHDRAWAL_EFFECTS_SQL),
+    (merge.parallel_merges, merge_sql.PARALLEL_MERGES_SQL),
+    (merge.double_counted_documents, merge_sql.DOUBLE_COUNTED_SQL),
+    (workload.merged_report_sheets, workload_sql.REPORT_SHEETS_SQL),
 ]
 
 # The odd tables hold nulls, repeated rows and repeated keys.
