@@ -30,12 +30,15 @@ def tag_batch(batch: DataFrame) -> DataFrame:
 
 
 def tag_ledger(ledger: DataFrame) -> DataFrame:
-    """Mark normalised stored rows as merge candidates of origin ``'ledger'``."""
+    """Mark normalised stored rows as merge candidates of origin ``'ledger'``.
+
+    Rows of an earlier merge keep the file and row number that they came from.
+    """
+    places = {"source_file": "string", "row_no": "int"}
     return ledger.withColumns({
         "origin": F.lit("ledger"),
         "priority": F.lit(1),
-        "source_file": F.lit(None).cast("string"),
-        "row_no": F.lit(None).cast("int"),
+        **{c: F.lit(None).cast(kind) for c, kind in places.items() if c not in ledger.columns},
     })
 
 

@@ -10,26 +10,30 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doctally.layout import LEDGER_COLUMNS
+from doctally.layout import LEDGER_COLUMNS, MERGE_KEY
 from doctally.operators.merge import (
+    SURVIVOR_ORDER,
     change_log_of,
+    is_complete,
+    keep_first_per_key,
     key_summary,
-    ledger_only,
     merge_candidates,
     merge_rows,
     require_columns,
     stage_counts,
     stage_counts_of,
+    tag_batch,
+    tag_ledger,
 )
 from doctally.operators.report import report_sheets
-from doctally.plans import history, inputs, stats, workload
+from doctally.plans import history, inputs, stats, timeline, workload
 from doctally.plans.requests import accepted_requests, checked_requests
 from doctally.sinks import LedgerStore, write_report_sheets, write_reports
 from doctally.session import stable
-from doctally.sources import classify_uploads
+from doctally.sources import classify_uploads, list_layout_files
 
 
 class EmptyBatch(ValueError):
@@ -68,7 +72,7 @@ def stored_ledger(spark: SparkSession, base: str, store: LedgerStore) -> DataFra
     """Rows that the next merge starts from: the newest finished version, or ``ledger_rows`` while there is none."""
     if store.latest() is None:
         return inputs.stored(spark, base)
-    return store.read().select(*LEDGER_COLUMNS, "ledger_row")
+    return store.read().select(*LEDGER_COLUMNS, "source_file", "row_no", "ledger_row")
 
 
 def _finish(store: LedgerStore, merged: DataFrame, counts: DataFrame, logs: dict[str, DataFrame]) -> MergeRun:
@@ -113,14 +117,57 @@ def run_single_upload(spark: SparkSession, base: str, upload_id: int, store_root
 def run_dedup_ledger(spark: SparkSession, base: str, store_root: str) -> int:
     """Write the newest ledger version cleaned on its own as the next one; the previous one stays readable."""
     store = LedgerStore(spark, store_root)
-    cleaned = ledger_only(stored_ledger(spark, base, store)).withColumns({
-        "origin": F.lit("ledger"),
-        "source_file": F.lit(None).cast("string"),
-        "row_no": F.lit(None).cast("int"),
-    })
+    stored = tag_ledger(stored_ledger(spark, base, store)).where(is_complete())
+    cleaned = keep_first_per_key(stored, MERGE_KEY, ("ledger_row",))
     return store.write(cleaned, stats.ledger_sort_keys(cleaned))
 
 
+def run_monthly_merges(spark: SparkSession, base: str, store_root: str) -> list[int]:
+    """Merge the uploads month after month, each into the version before; returns the versions written now.
+
+    Month ``n`` becomes version ``n`` of a store of its own.  After a stop,
+    finished versions are kept and the run goes on with the next month.
+    """
+    store, written = LedgerStore(spark, store_root), []
+    files = stable(timeline.monthly_batches(spark, base))
+    # One number for each month with uploads.
+    for version in sorted(r.version for r in files.select("version").distinct().collect()):
+        if store.is_finished(version):
+            continue
+        stored = inputs.stored(spark, base) if version == 1 else store.read(version - 1).drop("origin", "received_month")
+        rows = inputs.batch(spark, base, distinct=False).join(files.where(F.col("version") == version), "source_file", "left_semi")
+        merged = merge_rows(rows, stored)
+        written.append(store.write(merged, stats.ledger_sort_keys(merged), version))
+    return written
+
+
+def run_turn(
+    spark: SparkSession, base: str, store_root: str, turn: int, uploads: Column, group: str = "merge", turns: int = 2,
+    start: int | None = None,
+) -> int:
+    """One of ``turns`` merges that run at the same time; returns the version that it wrote.
+
+    ``uploads`` selects its rows of ``sheet_files``, and ``start`` is the version
+    that all of the group build on, ``ledger_rows`` if none is given.  Where two
+    merges hold a document, the row of the higher turn stands.
+
+    Each merge first keeps its own rows, then claims a version number, and then
+    merges the rows of all turns kept so far.  Whoever claims the highest number
+    has seen the rows of all others, so the newest version is complete whichever
+    merge ends first.  If one fails, the others' versions lack only its rows, and
+    it can be run again.
+    """
+    store = LedgerStore(spark, store_root)
+    files = list_layout_files(inputs.sheet_files(spark, base).where(uploads))
+    batch = tag_batch(inputs.batch(spark, base, distinct=False).join(files, "source_file", "left_semi").where(is_complete()))
+    store.keep_part(group, turn, keep_first_per_key(batch, MERGE_KEY, SURVIVOR_ORDER))
+    version = store.claim()
+    stored = inputs.stored(spark, base) if start is None else store.read(start).drop("origin", "received_month")
+    rows = store.parts(group, turns).unionByName(tag_ledger(stored).withColumn("turn", F.lit(0)).where(is_complete()))
+    merged = keep_first_per_key(rows.withColumn("order", -F.col("turn")), MERGE_KEY, ("order", *SURVIVOR_ORDER))
+    return store.write(merged, stats.ledger_sort_keys(merged), version)
+
+
 def run_reports(
     spark: SparkSession, base: str, out_dir: str, rows: DataFrame | None = None, request_ids: list[int] | None = None,
     store_root: str | None = None, may_be_empty: bool = False,

@@ -5,7 +5,9 @@ empty, so every merge writes a new version folder and readers take the newest
 version whose write finished (Spark's ``_SUCCESS`` marker).  A failed or
 interrupted write leaves an unfinished folder that readers ignore; the
 previous version stays readable, and a rerun writes the same rows under the
-next number.  One writer at a time is assumed.
+next number.  A writer first claims its number by creating a file that must not
+exist yet, so two writers never share one; the store's file system has to make
+that step atomic, as HDFS does.
 
 A streaming fold changes only the months its batch touches, so it writes a
 *delta* version: just those month partitions.  Reading version N takes the
@@ -18,10 +20,15 @@ Layout under the store root::
     deltas/v=000002/received_month=2024-05/part-....parquet
     backups/v=000001/...
     logs/v=000001/<name>/part-....parquet
+    claims/v=000001
+    parts/<group>/turn=1/part-....parquet
 """
 
 from __future__ import annotations
 
+import threading
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +47,10 @@ LEDGER_SCHEMA = (
 )
 
 
+# Local file systems test for a file and create it in two steps.
+_CLAIMING = threading.Lock()
+
+
 class LedgerStore:
     """Versions, backups and run logs of one ledger under ``root``."""
 
@@ -65,7 +76,7 @@ class LedgerStore:
         out = []
         for status in fs.listStatus(p):
             name = status.getPath().getName()
-            if not (status.isDirectory() and name.startswith("v=")):
+            if not name.startswith("v="):
                 continue
             if finished and not fs.exists(status.getPath().suffix("/_SUCCESS")):
                 continue
@@ -148,6 +159,35 @@ class LedgerStore:
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         return keyed.repartitionByRange(n, *order).sortWithinPartitions(*order).drop(*names)
 
+    def claim(self) -> int:
+        """The next free version number, taken for the caller alone."""
+        while True:
+            taken = [n for folder in ("versions", "deltas", "claims") for n in self._numbers(folder, finished=False)]
+            version = max(taken, default=0) + 1
+            fs, path = self._fs_path(self.version_path(version, "claims"))
+            try:
+                with _CLAIMING:
+                    fs.create(path, False).close()
+                return version
+            except Py4JJavaError as failure:
+                if not self._exists(self.version_path(version, "claims")):
+                    raise failure
+
+    def keep_part(self, group: str, turn: int, rows: DataFrame) -> None:
+        """Keep what one of several simultaneous merges brings in; a finished part is left as it is."""
+        path = f"{self.root}/parts/{group}/turn={turn}"
+        if not self._exists(f"{path}/_SUCCESS"):
+            rows.write.mode("overwrite").parquet(path)
+
+    def parts(self, group: str, turns: int) -> DataFrame | None:
+        """The finished parts of a group of merges, with their ``turn``."""
+        paths = {t: f"{self.root}/parts/{group}/turn={t}" for t in range(1, turns + 1)}
+        found = [self.spark.read.parquet(p).withColumn("turn", F.lit(t)) for t, p in paths.items() if self._exists(f"{p}/_SUCCESS")]
+        out = found[0] if found else None
+        for part in found[1:]:
+            out = out.unionByName(part)
+        return out
+
     def write(self, ledger: DataFrame, sort_keys: list | None = None, version: int | None = None) -> int:
         """Write ``ledger`` as the next version (or as ``version``) and return its number.
 
@@ -157,8 +197,7 @@ class LedgerStore:
         replayed write is a no-op; an unfinished one is rewritten.
         """
         if version is None:
-            numbers = sorted(self._numbers("versions", finished=False) + self._numbers("deltas", finished=False))
-            version = (numbers[-1] + 1) if numbers else 1
+            version = self.claim()
         elif self.is_finished(version):
             return version
         mode = "errorifexists" if not self._exists(self.version_path(version)) else "overwrite"

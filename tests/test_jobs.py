@@ -3,16 +3,17 @@
 import csv
 import glob
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from doctally.layout import MERGED_COLUMNS
-from doctally.plans import history, inputs, jobs, merge
 from doctally.operators.report import report_sheets
+from doctally.plans import history, inputs, jobs, merge, timeline
 from doctally.sinks import LedgerStore, write_report_sheets
 from tests.frames import data_dir, normalize_rows
-from tests.small_tables import write_tables
+from tests.small_tables import A, B, write_tables
 
 
 def rows_of(df, cols=MERGED_COLUMNS):
@@ -194,3 +195,37 @@ def test_a_period_without_documents_is_reported_as_zeros(spark, scratch):
     assert {r.doc_count for r in spark.read.parquet(out).collect()} == {0}
     jobs.run_reports(spark, base, os.path.join(scratch, "more"), store_root=os.path.join(scratch, "ledger"))
     assert spark.read.parquet(os.path.join(scratch, "more")).agg(F.max("doc_count")).first()[0] == 4
+
+
+def test_merged_rows_keep_the_file_they_came_from(spark, scratch):
+    base, root = write_tables(spark, os.path.join(scratch, "tables")), os.path.join(scratch, "ledger")
+    jobs.run_single_upload(spark, base, 1, root)
+    jobs.run_single_upload(spark, base, 2, root)
+    jobs.run_dedup_ledger(spark, base, root)
+    found = {(r.patient_id, r.source_file, r.row_no, r.ledger_row) for r in LedgerStore(spark, root).read().collect()}
+    assert found == {("5", None, None, 1), ("7", A, 2, None), ("8", B, 2, None)}
+
+
+def test_monthly_merges_go_on_after_a_stop(spark, scratch):
+    base, root = write_tables(spark, os.path.join(scratch, "tables")), os.path.join(scratch, "ledger")
+    store = LedgerStore(spark, root)
+    assert jobs.run_monthly_merges(spark, base, root) == [1, 2, 3] == store.versions()
+    expected = timeline.successive_merges(spark, base).orderBy("version").collect()
+    assert [store.read(r.version).count() for r in expected] == [r.rows_after for r in expected]
+    assert jobs.run_monthly_merges(spark, base, root) == []
+
+
+def test_two_merges_at_the_same_time_lose_no_document(spark, scratch):
+    base, root = data_dir("sf0.001"), os.path.join(scratch, "ledger")
+
+    def merge_turn(turn):
+        return jobs.run_turn(spark, base, root, turn, F.col("upload_id") % 2 == turn % 2)
+
+    with ThreadPoolExecutor(2) as at_once:
+        versions = list(at_once.map(merge_turn, [1, 2]))
+    store = LedgerStore(spark, root)
+    assert sorted(versions) == [1, 2] == store.versions()
+    expected = merge.parallel_merges(spark, base)
+    assert normalize_rows(store.read().select(*expected.columns).collect()) == normalize_rows(expected.collect())
+    assert merge_turn(1) == 3  # run again, it changes nothing
+    assert normalize_rows(store.read().select(*expected.columns).collect()) == normalize_rows(expected.collect())
