@@ -28,11 +28,11 @@ def one_column(spark, values, expr):
 
 
 def test_normalize_date_text(spark):
-    values = ["2024-08-19", "2024-08-19 10:30:00", "2024/08/19", "2023.05.15", "", None, "2023-5-1", "a-b-c", "2023-05",
-              "   ", "a-b-c-d"]
-    expected = ["2024/08/19", "2024/08/19", "2024/08/19", "2023.05.15", "", None, "2023/5/1", "a/b/c", "2023-05",
-                "", "a-b-c-d"]
-    assert one_column(spark, values, normalize_date_text) == expected
+    forms = {
+        "2023-05-15 10:30:00": "2023/05/15", "2023-5-1": "2023/5/1", "a-b-c": "a/b/c", "2023.05.15": "2023.05.15",
+        "2023-05": "2023-05", "a-b-c-d": "a-b-c-d", "   ": "", "": "", None: None,
+    }
+    assert one_column(spark, list(forms), normalize_date_text) == list(forms.values())
 
 
 def test_date_rule_splits_dates_and_raw_text(spark):

@@ -85,25 +85,19 @@ def test_wide_pivot_follows_roster_order(spark):
     assert [tuple(r) for r in wide.collect()] == [("B", 1, 1, 0), ("A", 1, 2, 1), (TOTAL_LABEL, 2, 3, 1)]
 
 
-def test_observed_period_and_labels(spark):
-    from doctally.layout import NO_DATA_RANGE, NO_DATE_LABEL, TITLE_PREFIX
+def test_a_period_holds_both_its_bounds(spark):
+    """Rows dated on either bound count, rows without a readable date only where a bound is missing."""
     from doctally.plans.workload import period_labels_of, period_stats_of
 
-    days = [dt.date(2024, 9, 2), dt.date(2024, 9, 17), dt.date(2024, 10, 8)]
-    rows = spark.createDataFrame([(d, "A", "X") for d in days], "received_date date, staff string, department string")
-    reqs = requests_df(
-        spark,
-        (1, "2024-09-10", "2024-09-20", "A", "X"),
-        (2, None, None, "A", "X"),
-        (3, "2030-01-01", "2030-01-31", "A", "X"),
-    )
-    stats = {r.request_id: r for r in period_stats_of(rows, reqs).collect()}
-    assert (stats[1].period_rows, stats[1].first_day, stats[1].last_day) == (1, days[1], days[1])
-    assert (stats[2].period_rows, stats[2].first_day, stats[2].last_day) == (3, days[0], days[2])
-    assert (stats[3].period_rows, stats[3].first_day) == (0, None)
-    labels = {r.request_id: r for r in period_labels_of(period_stats_of(rows, reqs)).collect()}
-    assert labels[2].range_label == "20240902-20241008"
-    assert labels[2].title == f"{TITLE_PREFIX} 2024年09月02日-2024年10月08日"
-    assert labels[2].file_stem == f"{TITLE_PREFIX}20240902-20241008"
-    assert labels[3].range_label == NO_DATA_RANGE
-    assert labels[3].title == f"{TITLE_PREFIX} {NO_DATE_LABEL}-{NO_DATE_LABEL}"
+    first, last = dt.date(2023, 2, 28), dt.date(2023, 3, 1)
+    dates = [first, first, last, last + dt.timedelta(days=1), first - dt.timedelta(days=1), None, None]
+    rows = spark.createDataFrame([(d, None, "外科") for d in dates], "received_date date, staff string, department string")
+    requests = requests_df(spark, (1, "2023-02-28", "2023-03-01", "", ""), (2, "2023-02-28", None, "", ""), (3, "2023-03-03", "2023-03-03", "", ""))
+    stats = period_stats_of(rows, requests)
+    assert sorted(map(tuple, stats.collect())) == [(1, 3, first, last), (2, 7, dates[4], dates[3]), (3, 0, None, None)]
+    assert sorted(map(tuple, period_labels_of(stats).collect())) == [
+        (1, "20230228-20230301", "医療文書作成件数 2023年02月28日-2023年03月01日", "医療文書作成件数20230228-20230301"),
+        (2, "20230227-20230302", "医療文書作成件数 2023年02月27日-2023年03月02日", "医療文書作成件数20230227-20230302"),
+        (3, "no_data", "医療文書作成件数 該当なし-該当なし", "医療文書作成件数no_data"),
+    ]
+
