@@ -39,7 +39,8 @@ _ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)*=
 #: A written-out line end, or digits of base64 with their padding.
 _PIECE = re.compile(r"\\+[nrt]|[A-Za-z0-9+/_-]+={0,2}")
 _HEX = re.compile(r"(?:[0-9A-Fa-f]{2}){32,}")
-_DOTTED = re.compile(r"([A-Za-z0-9_-]{8,})\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
+#: Only starts where a run of its characters starts, so that a long run is read once.
+_DOTTED = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{8,}+)\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++")
 
 
 def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
