@@ -118,9 +118,16 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_
 def clean(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
     """The documents that pass, without their boilerplate lines; all other columns stay as they are."""
     verdicts = judge(docs, id_col, text_col, host_col).filter("kept")
-    verdicts = verdicts.select(F.col(id_col).alias("_id"), F.col(host_col).alias("_host"), F.col("text_key").alias("_key"), F.col("boilerplate").alias("_lines"))
-    verdicts = verdicts.dropDuplicates(["_id", "_host", "_key"])
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & F.col(host_col).eqNullSafe(F.col("_host")) & (F.xxhash64(text_col) == F.col("_key"))
-    left = F.filter(F.split(text_col, "\n"), lambda line: ~F.array_contains("_lines", _line_key(line)))
-    text = F.when(F.col("_lines").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n"))
-    return docs.join(verdicts, same).withColumn(text_col, text).select(*docs.columns)
+    verdicts = verdicts.select(F.col(id_col).alias("id"), F.col(host_col).alias("host"), F.col("text_key").alias("key"), F.col("boilerplate").alias("lines"))
+    verdicts = verdicts.dropDuplicates(["id", "host", "key"])
+    # Each row is one value, so its columns can have any name.
+    rows = docs.select(F.struct(*map(_quoted, docs.columns)).alias("row"))
+    row, text = F.col("row"), F.col("row")[text_col]
+    same = row[id_col].eqNullSafe(F.col("id")) & row[host_col].eqNullSafe(F.col("host")) & (F.xxhash64(text) == F.col("key"))
+    left = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("lines", _line_key(line)))
+    cleaned = F.when(F.col("lines").isNull(), text).otherwise(F.array_join(left, "\n"))
+    return rows.join(verdicts, same).select(*((cleaned if c == text_col else row[c]).alias(c) for c in docs.columns))
+
+
+def _quoted(name: str) -> Column:
+    return F.col(f"`{name}`")

@@ -143,12 +143,14 @@ def mixed_documents(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", te
         F.when(F.col("end_word") > F.col("first_word"), F.array(F.struct(F.col("first_word").alias("a"), F.col("end_word").alias("b"))))
         .otherwise(F.array().cast("array<struct<a: bigint, b: bigint>>")),
     )
-    plan = plan.filter("taken > 0").select(F.col(id_col).alias("_id"), F.col("text_key").alias("_key"), F.col("size").alias("_size"), F.explode(ranges).alias("_part"))
-    plan = plan.groupBy("_id", "_key", "_size").agg(F.collect_list("_part").alias("_parts"))
-    keyed = docs.withColumn("_text_key", F.xxhash64(text_col)).dropDuplicates([id_col, "_text_key"])
-    joined = keyed.join(plan, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")))
-    joined = joined.withColumn("_part", F.explode("_parts"))
-    words = F.regexp_extract_all(text_col, F.lit(r"[\x20\x09-\x0D]*" + WORDS), F.lit(0))
-    part = F.array_join(F.slice(words, (F.col("_part.a") + 1).cast("int"), (F.col("_part.b") - F.col("_part.a")).cast("int")), "")
-    text = F.when((F.col("_part.a") == 0) & (F.col("_part.b") == F.col("_size")), F.col(text_col)).otherwise(part)
-    return joined.withColumn(text_col, text).select(*docs.columns)
+    plan = plan.filter("taken > 0").select(F.col(id_col).alias("id"), F.col("text_key").alias("key"), "size", F.explode(ranges).alias("part"))
+    plan = plan.groupBy("id", "key", "size").agg(F.collect_list("part").alias("parts"))
+    # Each row is one value, so its columns can have any name.
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(id_col).alias("of"), F.xxhash64(text_col).alias("text_key"))
+    row, text = F.col("row"), F.col("row")[text_col]
+    joined = rows.dropDuplicates(["of", "text_key"]).join(plan, F.col("of").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
+    joined = joined.withColumn("part", F.explode("parts"))
+    words = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORDS), F.lit(0))
+    part = F.array_join(F.slice(words, (F.col("part.a") + 1).cast("int"), (F.col("part.b") - F.col("part.a")).cast("int")), "")
+    taken = F.when((F.col("part.a") == 0) & (F.col("part.b") == F.col("size")), text).otherwise(part)
+    return joined.select(*((taken if c == text_col else row[c]).alias(c) for c in docs.columns))

@@ -231,7 +231,10 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     Of rows that repeat an id one stays, and of rows with a null id one for each text.
     """
     found = similar_components(docs, id_col, text_col, **options)
-    later = found.filter(F.col(id_col) != F.col("component")).select(F.col(id_col).alias("_later")).distinct()
-    kept = docs.join(later, F.col(id_col) == F.col("_later"), "left_anti")
-    kept = kept.withColumn("_copy", F.when(F.col(id_col).isNull(), F.xxhash64(text_col)))
-    return kept.dropDuplicates([id_col, "_copy"]).select(*docs.columns)
+    later = found.filter(F.col(id_col) != F.col("component")).select(F.col(id_col).alias("later")).distinct()
+    # Each row is one value, so its columns can have any name.
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    row = F.col("row")
+    kept = rows.join(later, row[id_col] == F.col("later"), "left_anti")
+    kept = kept.withColumns({"id": row[id_col], "copy": F.when(row[id_col].isNull(), F.xxhash64(row[text_col]))})
+    return kept.dropDuplicates(["id", "copy"]).select(*(row[c].alias(c) for c in docs.columns))
