@@ -74,8 +74,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document for toxicity, learning from four fifths of the labelled ones."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    labelled = docs.filter(~held_out).join(read_table(spark, sf_dir, "labels").select("doc_id", "toxic"), "doc_id")
-    model = fit(labelled)
+    model = fit(docs.filter(~held_out), read_table(spark, sf_dir, "labels").filter(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), score_column(spark, model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
