@@ -9,6 +9,8 @@ and hashes the bytes again, so damaged payloads are found.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,15 @@ LEAST_SHARED_BYTES = 100
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-
-def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", body_col: str = "html") -> None:
+def write_archive(
+    pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", body_col: str = "html",
+    date_col: str | None = None, archived_at: dt.datetime | None = None,
+) -> None:
     """Archive ``pages`` under the new folder ``path``.
 
+    Records are dated by the timestamps of ``date_col``, and by ``archived_at``
+    (the present, if not given) where that is null or missing.
+
     Of records with equal payloads of at least ``LEAST_SHARED_BYTES`` bytes, the
     one with the smallest id is a response and the others revisit it.  A null
     body is an empty payload and a null URL an empty one.  Records with a null
@@ -28,13 +35,17 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     Other columns are ignored, and an empty table gives an empty archive.
     """
     spark = pages.sparkSession
+    archived_at = F.lit(archived_at or dt.datetime.now(dt.timezone.utc))
+    seconds = F.unix_seconds(F.coalesce(F.col(date_col).cast("timestamp"), archived_at) if date_col else archived_at)
+    date = F.date_format(F.timestamp_seconds(seconds), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     captures = pages.select(
         F.col(id_col).alias("id"),
         F.coalesce(F.col(url_col), F.lit("")).alias("url"),
+        date.alias("date"),
         F.encode(F.coalesce(F.col(body_col), F.lit("")), "utf-8").alias("payload"),
     )
     captures = captures.withColumns({"digest": F.sha2("payload", 256), "size": F.octet_length("payload").cast("bigint")})
-    captures.select("id", "url", "digest", "size").write.parquet(f"{path}/captures")
+    captures.select("id", "url", "date", "digest", "size").write.parquet(f"{path}/captures")
     listed = spark.read.parquet(f"{path}/captures")
 
     firsts = listed.groupBy("digest", "size").agg(F.min("id").alias("first"))
@@ -43,8 +54,8 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     records = records.withColumn("refers_to", F.when(F.col("id") != F.col("first"), F.col("first"))).drop("first")
     records.select("id", "digest", _header().alias("header")).write.parquet(f"{path}/records")
 
-    stored = captures.join(firsts.select("digest", "first"), "digest").filter(F.col("id").eqNullSafe(F.col("first")))
-    stored.select("digest", "payload").dropDuplicates(["digest"]).write.parquet(f"{path}/payloads")
+    # Equal digests mean equal bytes, so copies go before anything is shuffled.
+    captures.select("digest", "payload").dropDuplicates(["digest"]).write.parquet(f"{path}/payloads")
 
 
 def _header() -> Column:
@@ -55,26 +66,31 @@ def _header() -> Column:
     return F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: <urn:capture:"), F.coalesce(F.col("id").cast("string"), F.lit("")),
-        F.lit(">\r\nWARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]", ""),
+        F.lit(">\r\nWARC-Date: "), F.col("date"), F.lit("\r\nWARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]", ""),
         F.lit("\r\nWARC-Payload-Digest: sha256:"), F.col("digest"),
         F.when(revisit, F.concat(F.lit(f"\r\nWARC-Profile: {_PROFILE}\r\nWARC-Refers-To: <urn:capture:"), F.col("refers_to").cast("string"), F.lit(">"))).otherwise(""),
         F.lit("\r\nContent-Type: application/http\r\nContent-Length: "), length, F.lit("\r\n\r\n"), http,
     )
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
+def read_archive(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
     """One row per record: ``id``, ``record_type``, ``refers_to`` (an id as text), ``digest``, ``header`` and ``payload``.
 
     A revisit gets the payload of the record that it refers to.  Fails
-    when bytes are missing or do not match their digest.
+    when bytes are missing or do not match their digest.  Without
+    ``with_payload`` the payloads are measured and hashed where they are stored
+    and stay there: ``payload_bytes`` and ``payload_digest`` take their place.
     """
     records = spark.read.parquet(f"{path}/records")
-    payloads = spark.read.parquet(f"{path}/payloads").withColumn("found", F.sha2("payload", 256))
-    joined = records.join(payloads, "digest", "left")
-    sound = F.col("found").eqNullSafe(F.col("digest"))
-    payload = F.when(sound, F.col("payload")).otherwise(
-        F.raise_error(F.concat(F.lit("payload missing or damaged: "), "digest")).cast("binary")
+    payloads = spark.read.parquet(f"{path}/payloads").withColumns(
+        {"found": F.sha2("payload", 256), "payload_bytes": F.octet_length("payload").cast("bigint")}
     )
+    if not with_payload:
+        payloads = payloads.withColumn("payload", F.col("payload_bytes"))
+    joined = records.join(payloads, "digest", "left")
+    damaged = F.raise_error(F.concat(F.lit("payload missing or damaged: "), "digest"))
+    kind = "binary" if with_payload else "bigint"
+    payload = F.when(F.col("found").eqNullSafe(F.col("digest")), F.col("payload")).otherwise(damaged.cast(kind))
     refers_to = F.regexp_extract("header", r"\r\nWARC-Refers-To: <urn:capture:([^>]*)>", 1)
     return joined.select(
         "id",
@@ -82,7 +98,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         F.when(refers_to != "", refers_to).alias("refers_to"),
         "digest",
         "header",
-        payload.alias("payload"),
+        *([payload.alias("payload")] if with_payload else [payload.alias("payload_bytes"), F.col("found").alias("payload_digest")]),
     )
 
 

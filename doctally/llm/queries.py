@@ -45,10 +45,10 @@ def page_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = f"{Workspace(spark, 'archive').root}/pages"
     pages = read_table(spark, sf_dir, "pages")
     write_archive(pages, path)
-    return read_archive(spark, path).select(
+    return read_archive(spark, path, with_payload=False).select(
         F.col("id").alias("page_id"),
-        F.octet_length("payload").cast("bigint").alias("payload_bytes"),
-        F.sha2("payload", 256).alias("payload_digest"),
+        "payload_bytes",
+        "payload_digest",
         "record_type",
         F.col("refers_to").cast(pages.schema["page_id"].dataType).alias("refers_to"),
     )

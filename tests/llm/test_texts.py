@@ -1,10 +1,12 @@
 """Token files, token counts under edits, the archive, benchmark matches, secrets and toxicity."""
 
 import base64
+import datetime as dt
 import hashlib
 import json
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -114,6 +116,25 @@ def test_archive_round_trip(spark, scratch):
     assert {i: (r.record_type, r.refers_to) for i, r in found.items() if r.record_type == "revisit"} == {4: ("revisit", "2"), 8: ("revisit", "2")}
 
 
+def test_records_have_the_fields_that_the_format_requires(spark, scratch):
+    seen = dt.datetime(2024, 5, 6, 7, 8, 9)
+    pages = spark.createDataFrame([(1, "u", "x" * 200, seen), (2, "v", "x" * 200, None)], "page_id long, url string, html string, seen timestamp")
+    write_archive(pages, os.path.join(scratch, "warc"), date_col="seen", archived_at=dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc))
+    dates = {1: "2024-05-06T07:08:09Z", 2: "2025-01-01T00:00:00Z"}
+    for r in read_archive(spark, os.path.join(scratch, "warc"), with_payload=False).collect():
+        fields = dict(line.split(": ", 1) for line in r.header.split("\r\n\r\n")[0].split("\r\n")[1:])
+        assert {"WARC-Record-ID", "WARC-Date", "WARC-Type", "Content-Length"} <= set(fields) and fields["WARC-Date"] == dates[r.id]
+        assert r.payload_bytes == 200 and r.record_type == ["response", "revisit"][r.id - 1]
+
+
+def test_long_texts_without_spaces_are_searched_quickly():
+    """Made-up runs: one of letters, one of many dots, one like an embedded image."""
+    for run in ("a" * 1_000_000, "ab12cd34." * 110_000, "eyJhbG" + "iJ9/" * 250_000, "-_" * 500_000, "AKIA" * 250_000):
+        began = time.process_time()
+        secret_spans(run)
+        assert time.process_time() - began < 3
+
+
 def test_longest_benchmark_matches(spark):
     item = words(25, 1)
     benchmark = spark.createDataFrame([(1, " ".join(item)), (2, "Short, item!"), (3, None), (4, "")], "item_id long, text string")
@@ -182,11 +203,12 @@ def test_toxic_words_are_learned_with_their_misspellings(spark):
             text[7], text[21] = insults[i % 3], insults[i % 2]
         rows.append((i, " ".join(text), int(i % 4 == 0)))
     labelled = spark.createDataFrame(rows + [(999, None, None)], "doc_id long, text string, toxic int")
-    model = fit(labelled.filter("doc_id < 450 or doc_id = 999"))
+    learned = labelled.filter("doc_id < 450 or doc_id = 999")
+    model = fit(learned.drop("toxic"), learned.drop("text"))
     held = labelled.filter("doc_id >= 450 and doc_id < 999")
     scored = held.select("toxic", score_column(spark, model, F.col("text")).alias("score")).collect()
     assert sum((r.score >= 0.5) == bool(r.toxic) for r in scored) >= 0.95 * len(scored)
     misspelled = " ".join(words(30, 9999) + ["blorgfase", "snivelwarrt"])
     assert model.score(misspelled) > 0.5 > model.score(" ".join(words(30, 9999)))
     assert 0 <= model.score(None) <= 1 and len(features("x " * 1_200_000)) > 1_000_000
-    assert fit(labelled.limit(0)).score("anything") == 0.5
+    assert fit(labelled.limit(0), labelled).score("anything") == 0.5
