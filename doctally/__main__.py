@@ -38,6 +38,9 @@ def main(argv: list[str] | None = None) -> int:
     tidy = sub.add_parser("clean", help="write the ledger cleaned on its own as the next version")
     tidy.add_argument("data_dir")
     tidy.add_argument("store_dir")
+    monthly = sub.add_parser("monthly", help="merge the uploads month after month into a ledger store of its own")
+    monthly.add_argument("data_dir")
+    monthly.add_argument("store_dir")
     both = sub.add_parser("merge-report", help="merge every upload, then write the default report")
     both.add_argument("data_dir")
     both.add_argument("store_dir")
@@ -89,6 +92,10 @@ def main(argv: list[str] | None = None) -> int:
         from doctally.plans.jobs import run_dedup_ledger
 
         print(f"ledger version {run_dedup_ledger(spark, args.data_dir, args.store_dir)}")
+    elif args.command == "monthly":
+        from doctally.plans.jobs import run_monthly_merges
+
+        print(f"ledger versions written: {run_monthly_merges(spark, args.data_dir, args.store_dir)}")
     elif args.command == "merge-report":
         from doctally.plans.jobs import run_merge_then_report
 
