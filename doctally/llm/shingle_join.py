@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,14 +79,17 @@ def similar_components(
     classes = profiles.filter("n > 0 and id is not null").groupBy("sig_a", "sig_b").agg(F.min("id").alias("class"))
     classes = space.keep(classes, "classes")
     chosen = classes.select(F.col("class").alias("id"), "sig_a", "sig_b")
-    postings = profiles.join(chosen, ["id", "sig_a", "sig_b"], "left_semi").select("id", "n", F.posexplode("keys").alias("pos", "key"))
-    ends = postings.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low <> high")
-    shared = space.keep(postings.join(ends, "key"), "shared")
+    postings = profiles.join(chosen, ["id", "sig_a", "sig_b"], "left_semi").select("id", F.posexplode("keys").alias("pos", "key"))
+    # A window finds both ends of a key where its rows already are, so they cross the network once.
+    holders = Window.partitionBy("key")
+    ends = {"low": F.min("id").over(holders), "high": F.max("id").over(holders)}
+    shared = space.keep(postings.withColumns(ends).filter("low <> high"), "shared")
 
     sizes = profiles.join(chosen, ["id", "sig_a", "sig_b"], "left_semi").select("id", "n", *_SKETCH)
     sizes = space.keep(sizes.join(shared.select("id").distinct(), "id", "left_semi"), "sketches")
     to_ends = shared.select("id", F.explode(F.array("low", "high")).alias("end")).filter("id <> end")
-    to_ends = to_ends.select(F.least("id", "end").alias("a"), F.greatest("id", "end").alias("b")).distinct()
+    to_ends = to_ends.groupBy(F.least("id", "end").alias("x"), F.greatest("id", "end").alias("y")).agg(F.max("end").alias("a"))
+    to_ends = to_ends.select("a", F.when(F.col("a") == F.col("x"), F.col("y")).otherwise(F.col("x")).alias("b"))
     left, right = (sizes.select(*[F.col(c).alias(f"{c}_{side}") for c in sizes.columns]) for side in "ab")
     near = (
         to_ends.join(left, F.col("a") == F.col("id_a")).join(right, F.col("b") == F.col("id_b"))
@@ -97,9 +100,9 @@ def similar_components(
     found = connected_components(links, space)
 
     rest = shared.filter("id <> low and id <> high").join(found, F.col("id") == F.col("node"), "left")
-    rest = space.keep(rest.select("key", "id", "n", "pos", F.coalesce("component", "id").alias("part")), "rest")
+    rest = space.keep(rest.select("key", "id", "pos", F.coalesce("component", "id").alias("part")), "rest")
     split = rest.groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q")).filter("p <> q").select("key")
-    rest = rest.join(split, "key", "left_semi").join(sizes.drop("n"), "id")
+    rest = rest.join(split, "key", "left_semi").join(sizes, "id")
     rest = space.keep(rest, "rest-sketched")
     left, right = (rest.select(*[F.col(c).alias(f"{c}_{side}") for c in rest.columns]) for side in "ab")
     remaining = F.least(F.col("n_a") - F.col("pos_a"), F.col("n_b") - F.col("pos_b"))
@@ -199,16 +202,22 @@ def _profiles(batches: Iterator[pa.RecordBatch], size: int, percent: int, common
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int, space: Workspace) -> DataFrame:
-    """The pairs whose full shingle sets reach the threshold."""
+    """The pairs whose full shingle sets reach the threshold.
+
+    The set of each ``b`` travels to its ``a``.  Many pairs share one ``a``, whose own set is sent once.
+    """
     ids = space.keep(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "pair-ids")
     wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
     fields = [T.StructField("id", ids.schema["id"].dataType), T.StructField("shingles", T.ArrayType(T.LongType()))]
     sets = texts.join(wanted, "id", "left_semi").mapInArrow(lambda batches: _sets(batches, size), T.StructType(fields))
     sets = space.keep(sets, "sets")
+    partners = F.broadcast(pairs) if pairs.count() <= BROADCAST_IDS else pairs
+    centres = pairs.select("a").distinct()
+    centres = F.broadcast(centres) if centres.count() <= BROADCAST_IDS else centres
     overlap = F.size(F.array_intersect("x", "y"))
     return space.keep(
-        pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+        sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")).join(partners, "b")
+        .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")).join(centres, "a", "left_semi"), "a")
         .filter(overlap * (100 + percent) >= percent * (F.size("x") + F.size("y")))
         .select("a", "b"),
         "verified",
