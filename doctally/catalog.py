@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doctally.plans import history, merge, requests, stats, texts, timeline, uploads, workload
+from doctally.plans import history, lost_documents, merge, requests, stats, texts, timeline, uploads, workload
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -26,6 +26,11 @@ QUERIES: dict[str, Query] = {
     "sort_ledger": stats.sort_ledger,
     "parallel_merges": merge.parallel_merges,
     "double_counted_documents": merge.double_counted_documents,
+    # Lost and finished documents.
+    "recovered_dates": lost_documents.recovered_dates,
+    "stranded_documents": lost_documents.stranded_documents,
+    "uncounted_handovers": lost_documents.uncounted_handovers,
+    "staff_turnaround": lost_documents.staff_turnaround,
     # Uploads.
     "classify_uploads": uploads.classify_uploads,
     "workbook_ingest": uploads.workbook_ingest,

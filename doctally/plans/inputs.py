@@ -27,6 +27,10 @@ def workbooks(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "workbooks")
 
 
+def handovers(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "handovers")
+
+
 def raw_batch(spark: SparkSession, base: str, distinct: bool = True) -> DataFrame:
     """Raw cells of every list-layout file uploaded readable, each row once unless ``distinct`` is false."""
     return batch_rows(sheet_files(spark, base), sheet_rows(spark, base), distinct)

@@ -167,3 +167,34 @@ def normalize_ledger_rows(ledger: DataFrame, keep_text: bool = False) -> DataFra
         "memo": "memo",
     }
     return _normalize(ledger, ["ledger_row"], roles, keep_text, ())
+
+
+def normalize_handovers(log: DataFrame) -> DataFrame:
+    """Entries of the hand-over log with their document's key normalised as in a merge."""
+    roles = {"received": "received_date", "request": "_none"}
+    roles |= {c: c for c in ("patient_id", "document_name", "department", "doctor")}
+    noted = log.withColumn("_none", F.lit(None).cast("string"))
+    return _normalize(noted, ["handover_id"], roles, False, ("handed_over_at",)).drop("request_date", "request_raw")
+
+
+#: What a list must name, each once, for its rows to be read whatever their order.
+_NEEDED = {role: name for role, name in zip(LIST_ROLES, LIST_LAYOUT) if role not in ("doctor", "remarks", "memo")}
+
+
+def named_list_rows(sheet_files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """Normalised rows of files never uploaded in the list layout, with cells found by the names in the header.
+
+    The header of a file's latest readable upload counts.  Files whose header
+    lacks a needed name, or repeats it, are left out.  A row is given as often
+    as the table holds it.
+    """
+    newest = F.max_by("header", F.struct("uploaded_at", "upload_id")).alias("header")
+    files = sheet_files.where("readable").groupBy("source_file").agg(
+        newest, F.max(upload_layout() == F.lit("list")).alias("listed")
+    )
+    for name in _NEEDED.values():
+        files = files.where(F.size(F.filter("header", lambda h: h == F.lit(name))) == 1)
+    rows = sheet_rows.join(files.where("not listed").drop("listed"), "source_file")
+    cells = F.array(*CELL_COLUMNS)
+    found = {f"_cell_{role}": F.get(cells, F.array_position("header", name).cast("int") - 1) for role, name in _NEEDED.items()}
+    return _normalize(rows.withColumns(found), ["source_file", "row_no"], {r: f"_cell_{r}" for r in _NEEDED}, False, ())

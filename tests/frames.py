@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("sheet_files", "sheet_rows", "ledger_rows", "report_requests")
+TABLES = ("sheet_files", "sheet_rows", "ledger_rows", "report_requests", "handovers")
 
 
 def data_dir(scale: str) -> str:

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from doctally.catalog import QUERIES
+from tests.rows import SHEET_SCHEMA
 from tests.small_tables import A, B, C, D, E, day, write_tables
 
 def at(month, of_month):
@@ -82,6 +83,12 @@ EXPECTED = {
         (3, C, at(4, 2), "unreadable", 5), (4, D, at(2, 3), "empty", None),
         (6, E, at(2, 4), "report", None),
     ],
+    "staff_turnaround": [("佐久間", 2, 2, 10, 32), ("石動", 2, 0, None, None)],
+    "uncounted_handovers": [
+        (5, "incomplete", []), (6, "field", ["received_date"]), (7, "unknown", []), (8, "field", ["department"]), (9, "unknown", []),
+    ],
+    "stranded_documents": [],
+    "recovered_dates": [],
     "staff_backlog": [("佐久間", D1, 1), ("佐久間", D2, 1), ("佐久間", dt.date(2024, 1, 11), 1)]
     + [("石動", D3 + dt.timedelta(days=i), 1) for i in range(36)],
 }
@@ -111,3 +118,27 @@ def test_documents_counted_twice(spark, tmp_path):
         ("9.0", "証 明", "内科", "乙部", "spelling"), ("9", "証明", "内科", None, "blank"), ("9", None, None, "乙部", "blank"),
         ("9", " ", " ", "丙", "spelling"),
     }
+
+
+def test_documents_of_a_rejected_list(spark, tmp_path):
+    """Made-up rows under other headings: a new document twice, one that the ledger has for another doctor, one without staff."""
+    base = write_tables(spark, str(tmp_path / "tables"))
+    new = ("2024/02/01", "11", "甲", "証明", "外科", "陣内", "受付", "2024/02/02", "佐久間")
+    stored = ("2024/01/10", "7", "乙", "証明", "眼科", "丙", None, "2024/01/12", "甲斐")
+    rows = [(E, 3, *new), (E, 2, *new), (E, 2, *new), (E, 4, *stored), (E, 5, *new[:1], "12", *new[2:8], None)]
+    spark.createDataFrame(rows, SHEET_SCHEMA).write.mode("append").parquet(f"{base}/sheet_rows.parquet")
+    found = [tuple(r) for r in QUERIES["stranded_documents"](spark, base).collect()]
+    assert found == [(dt.date(2024, 2, 1), None, "11", "証明", "外科", "佐久間", dt.date(2024, 2, 2), None, E, 2)]
+
+
+def test_dates_in_other_forms(spark, tmp_path):
+    """Made-up documents: the first is stored under a slash date too, the second and third name one day."""
+    texts = {
+        "2023.12.01": (D1, True), "R6.5.1": (dt.date(2024, 5, 1), True), "令和６年05月1日": (dt.date(2024, 5, 1), True),
+        "令和元年10月3日": (dt.date(2019, 10, 3), False), "20240229": (dt.date(2024, 2, 29), False), "20230229": (None, False),
+        "R0.1.1": (None, False), "0000.1.1": (None, False), "2024.1.1頃": (None, False), "2024/02/30": (None, False), "不明": (None, False),
+    }
+    stored = [(10 + i, t, "5", "証明", "甲斐", "外科", "陣内", None, "2024/06/04", None) for i, t in enumerate(texts)]
+    base = write_tables(spark, str(tmp_path / "tables"), stored)
+    found = {r.received_raw: (r.recovered_date, r.repeats) for r in QUERIES["recovered_dates"](spark, base).collect()}
+    assert found == texts

@@ -7,6 +7,8 @@ import pytest
 from doctally.plans import (
     history,
     history_sql,
+    lost_documents,
+    lost_documents_sql,
     merge,
     merge_sql,
     requests,
@@ -79,6 +81,10 @@ PLANS = [
     (merge.parallel_merges, merge_sql.PARALLEL_MERGES_SQL),
     (merge.double_counted_documents, merge_sql.DOUBLE_COUNTED_SQL),
     (workload.merged_report_sheets, workload_sql.REPORT_SHEETS_SQL),
+    (lost_documents.recovered_dates, lost_documents_sql.RECOVERED_DATES_SQL),
+    (lost_documents.stranded_documents, lost_documents_sql.STRANDED_DOCUMENTS_SQL),
+    (lost_documents.uncounted_handovers, lost_documents_sql.UNCOUNTED_HANDOVERS_SQL),
+    (lost_documents.staff_turnaround, lost_documents_sql.STAFF_TURNAROUND_SQL),
 ]
 
 # The odd tables hold nulls, repeated rows and repeated keys.
