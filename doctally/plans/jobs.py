@@ -8,6 +8,7 @@ version they belong to.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -170,12 +171,12 @@ def run_turn(
 
 def run_reports(
     spark: SparkSession, base: str, out_dir: str, rows: DataFrame | None = None, request_ids: list[int] | None = None,
-    store_root: str | None = None, may_be_empty: bool = False,
+    store_root: str | None = None, may_be_empty: bool = False, cell: Callable[[Column, Column], Column] | None = None,
 ) -> DataFrame:
     """Write the workload report of each accepted request under its observed-period name.
 
     The long form goes to ``out_dir``, and CSV sheets for people go to a folder
-    of the same name that ends in ``-sheets``.
+    of the same name that ends in ``-sheets``, each cell rewritten by ``cell(position, text)`` if given.
 
     ``rows`` are report rows (received_date, staff, department).  Without them the
     newest version under ``store_root`` is reported, or else ``ledger_rows``.  Returns every request with its
@@ -200,7 +201,7 @@ def run_reports(
     labels = workload.period_labels_of(workload.period_stats_of(rows, requests))
     names = write_reports(report, labels, out_dir)
     sheets = report_sheets(report, accepted_requests(requests), labels, ["request_id"])
-    write_report_sheets(sheets, labels, f"{out_dir.rstrip('/')}-sheets")
+    write_report_sheets(sheets, labels, f"{out_dir.rstrip('/')}-sheets", cell)
     status = checked_requests(requests).select("request_id", "status")
     return status.join(names, "request_id", "left")
 

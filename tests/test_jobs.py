@@ -129,6 +129,16 @@ def test_report_sheets_stand_in_roster_order(spark, scratch):
         ]
 
 
+def test_written_cells_can_be_changed(spark, scratch):
+    sheets = spark.createDataFrame([(7, 2, ["Sato", "0", "12"]), (7, 1, ["0", "eye"])], "request_id int, sheet_row int, cells array<string>")
+    labels = spark.createDataFrame([(7, "june")], "request_id int, file_stem string")
+    out = os.path.join(scratch, "sheets")
+    write_report_sheets(sheets, labels, out, lambda position, text: F.when((position == 1) | (text != "0"), F.upper(text)))
+    (sheet,) = glob.glob(f"{out}/report_name=june/request_id=7/part-*")
+    with open(sheet, encoding="utf-8") as lines:
+        assert list(csv.reader(lines)) == [["0", "EYE"], ["SATO", "", "12"]]
+
+
 def test_report_of_empty_ledger_fails(spark, scratch):
     rows = spark.createDataFrame([], "received_date date, staff string, department string")
     with pytest.raises(jobs.EmptyLedger):
