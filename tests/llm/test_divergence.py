@@ -2,9 +2,12 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
-from doctally.llm.source_divergence import source_divergence
+import pyarrow as pa
+
+from doctally.llm.source_divergence import _term_counts, source_divergence
 from tests.llm.frames import documents
 
 
@@ -60,3 +63,21 @@ def test_odd_tables_of_sources(spark):
     docs = documents(spark, (1, "a a b", "s"), (2, "a", "t"), (3, None, "u"), (3, "A. a", None))
     assert found(docs) == expected([("en", "s", "a a b"), ("en", "t", "a"), ("en", "u", ""), ("en", "", "A. a")], 3, 200)
     assert found(docs.limit(0)) == {}
+
+
+def test_counting_terms_takes_bounded_memory():
+    """A batch of long texts is counted in pieces, and no occurrence is lost."""
+    pick = random.Random(5)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = ["".join(pick.choices(letters, k=8)) for _ in range(50_000)]
+    texts = [" ".join(pick.choices(words, k=6_000)) for _ in range(400)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 400, "source": ["a", "b"] * 200, "text": texts})
+    tracemalloc.start()
+    n = docs = 0
+    for counted in _term_counts(iter([batch])):
+        n += sum(counted["n"].to_pylist())
+        docs += sum(counted["docs"].to_pylist())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (n, docs) == (400 * 6_000, sum(len(set(t.split())) for t in texts))
+    assert peak < 160 << 20
