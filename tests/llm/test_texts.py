@@ -58,6 +58,14 @@ def test_encoding_and_edits_equal_the_tokenizer(definition, tokenizer):
             assert (tree.text, tree.n_tokens) == (text, len(tokenizer(text)))
 
 
+def test_words_are_remembered_while_many_new_ones_come(definition, monkeypatch):
+    encoder = Encoder(definition)
+    texts = [" ".join(f"w{i}" for i in range(start, start + 100_000)) for start in range(0, 800_000, 100_000)]
+    before = [encoder.encode(text) for text in texts]
+    monkeypatch.setattr(encoder, "_encode", lambda texts: pytest.fail("known words were encoded again"))
+    assert all((encoder.encode(text) == ids).all() for text, ids in zip(texts, before, strict=True))
+
+
 def test_an_edit_encodes_only_its_surroundings(spark, definition, tokenizer):
     text = " ".join(words(20_000, 4))
     edits = "array(named_struct('start', 50000, 'end', 50010, 'replacement', 'new words'))"
