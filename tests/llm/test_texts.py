@@ -107,6 +107,18 @@ def test_token_files_give_every_document_back(spark, definition, tokenizer, scra
     assert read_documents(spark, path + "-empty").count() == 0
 
 
+def test_tokens_are_not_shuffled_to_find_their_places(spark, definition, scratch):
+    path, setting = os.path.join(scratch, "placed"), "spark.sql.autoBroadcastJoinThreshold"
+    write_shards(documents(spark, *((i, " ".join(words(30, i))) for i in range(20))).repartition(3), path, definition, end_id=2)
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as if the files were too large to be sent to every task
+    try:
+        plan = read_documents(spark, path)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    assert plan.count("BroadcastHashJoin") == 1
+
+
 def test_archive_round_trip(spark, scratch):
     long, short = "é" * 60, "brief"
     rows = [(4, "http://a/", long), (2, "http://b/\r\nX: y", long), (8, None, long), (3, "http://c/", short), (5, "http://d/", short), (6, "u", None), (None, "u", long)]
